@@ -9,6 +9,7 @@ overwritten in place and nothing is deleted: a stopped write leaves an uncommitt
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -27,14 +28,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir``, or the SparkContext's checkpoint folder); it is never invented
-    here, because a machine-local folder is wrong on a cluster.
+    Read from the session (``spark.checkpoint.dir``, or the SparkContext's checkpoint folder). Only a local-mode
+    session without one gets a fresh private folder; on a cluster a machine-local folder would be wrong, so the
+    setting is required there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        # A single-machine session has no shared storage to name; give it a private folder of its own.
+        path = tempfile.mkdtemp(prefix="tagmart-work-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
