@@ -59,14 +59,16 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean_postings(read_table(spark, root, "job_postings"))
 
 
-def store_silver(rows: DataFrame, store: VersionedTable) -> DataFrame:
+def store_silver(rows: DataFrame, store: VersionedTable, incremental: bool = False) -> DataFrame:
     """Upsert cleaned rows into the Silver store by ``job_id`` and return the stored table.
 
-    The first load creates the table. Against an existing table the rows must carry each non-null ``job_id`` once,
-    as a keyed merge cannot apply two source rows to one target row.
+    By default Silver is rebuilt from the whole keyed table: the rows are upserted into an empty table and committed
+    as the new version, because rows sharing an id but differing stay separate. ``incremental=True`` merges into
+    the current version instead; the rows must then carry each non-null ``job_id`` once, as a keyed merge cannot
+    apply two source rows to one target row.
     """
     spark = rows.sparkSession
-    if store.current() is None:
+    if not incremental or store.current() is None:
         target = spark.createDataFrame([], SILVER_SCHEMA)
     else:
         target = store.read()
