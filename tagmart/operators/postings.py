@@ -22,11 +22,15 @@ def row_fingerprint(df: DataFrame) -> list[Column]:
     return [F.xxhash64(rendered).alias("_fp1"), F.xxhash64(F.lit("tagmart"), rendered).alias("_fp2")]
 
 
-def distinct_postings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The distinct rows of ``df`` projected to ``columns`` (all columns when omitted), one row per distinct full row."""
-    if columns is None or set(columns) >= set(df.columns):
+def distinct_postings(df: DataFrame, columns: list[str] | None = None, keep_fingerprint: bool = False) -> DataFrame:
+    """The distinct rows of ``df`` projected to ``columns`` (all columns when omitted), one row per distinct full row.
+
+    ``keep_fingerprint`` keeps ``_fp1`` and ``_fp2``, which then identify each distinct row.
+    """
+    if not keep_fingerprint and (columns is None or set(columns) >= set(df.columns)):
         return df.distinct()
-    return df.select(*row_fingerprint(df), *columns).distinct().drop("_fp1", "_fp2")
+    rows = df.select(*row_fingerprint(df), *(columns or df.columns)).distinct()
+    return rows if keep_fingerprint else rows.drop("_fp1", "_fp2")
 
 
 def with_tags(postings: DataFrame, slugs: str = "technology_slugs", out: str = "tags") -> DataFrame:
