@@ -16,7 +16,8 @@ from tagmart.functions.parsing import parse_iso_timestamp, utc_date
 from tagmart.functions.tags import posting_tags
 from tagmart.operators.records import latest_per_key, record_fingerprint
 from tagmart.sources.pages import HTTP_OK, body_is_object, page_records, page_state, parse_pages
-from tagmart.sources.tables import read_table
+from tagmart.sources.landing import land_pages
+from tagmart.sources.tables import new_run_folder, read_table
 
 DEFAULT_PAGE_CAP = 5
 
@@ -51,6 +52,23 @@ def read_raw_day(spark: SparkSession, root: str, ingest_date: date | str | None
     )
 
 
+def land_raw_pages(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """Land every status-200 page as its own JSON file in a folder per UTC ingest date (a fresh landing folder under
+    the session's work folder by default); one row per landed page with its file name and size."""
+    landing_root = landing_root or f"{new_run_folder(spark, 'landing')}/raw"
+    manifest = land_pages(pages_table(spark, root), landing_root)
+    return manifest.select("response_id", "ingest_date", "file_name", "bytes")
+
+
+LAND_RAW_PAGES_SQL = """
+SELECT response_id, CAST((fetched_at AT TIME ZONE 'UTC') AS DATE) AS ingest_date,
+       'jobs_page_' || page_number || '_' || strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H-%M-%SZ')
+         || '_' || response_id || '.json' AS file_name,
+       octet_length(encode(body))::BIGINT AS bytes
+FROM api_responses WHERE status = 200
+"""
+
+
 def corrupt_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every landed page that cannot be read as a page of records, with the first reason that applies."""
     parsed = parse_pages(pages_table(spark, root))
