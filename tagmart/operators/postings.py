@@ -1,25 +1,51 @@
 """Postings as the analytics see them: the distinct rows of the keyed posting table, with their tags.
 
 Exact copies of a row count once. Deduplicating whole rows would shuffle every column, including descriptions of tens
-of kilobytes, so rows are deduplicated on a 128-bit fingerprint of the whole row (two independent 64-bit hashes of
-its JSON rendering, in which field names keep nulls apart) plus the columns the caller needs. Only the fingerprint and
-those columns are shuffled, and the map-side partial aggregation collapses copies before the shuffle.
+of kilobytes, so rows are deduplicated on a 128-bit fingerprint of the whole row (two independently seeded 64-bit
+hashes) plus the columns the caller needs. Only the fingerprint and those columns are shuffled, and the map-side
+partial aggregation collapses copies before the shuffle.
+
+Spark's row hash skips null values, so the fingerprint also hashes where the nulls are: a flag per column, per array
+element and per field of a struct element. Rows that differ anywhere, nulls included, then differ in their input to
+the hash.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagmart.functions.tags import posting_tags
 
 COHORT_TERM = "data engineer"
 
 
+def _field_is_null(name: str):
+    return lambda x: x.getField(name).isNull()
+
+
+def _hash_inputs(df: DataFrame) -> list[Column]:
+    """The row's columns followed by flags marking every null, down to array elements and their struct fields."""
+    values: list[Column] = []
+    flags: list[Column] = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        values.append(c)
+        flags.append(c.isNull())
+        if isinstance(f.dataType, T.ArrayType):
+            flags.append(F.transform(c, lambda x: x.isNull()))
+            elem = f.dataType.elementType
+            if isinstance(elem, T.StructType):
+                for sub in elem.fields:
+                    flags.append(F.transform(c, _field_is_null(sub.name)))
+    return values + flags
+
+
 def row_fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent 64-bit hashes of the whole row, as columns ``_fp1`` and ``_fp2``."""
-    rendered = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    return [F.xxhash64(rendered).alias("_fp1"), F.xxhash64(F.lit("tagmart"), rendered).alias("_fp2")]
+    """Two independently seeded 64-bit hashes of the whole row, as columns ``_fp1`` and ``_fp2``."""
+    inputs = _hash_inputs(df)
+    return [F.xxhash64(*inputs).alias("_fp1"), F.xxhash64(F.lit("tagmart"), *inputs).alias("_fp2")]
 
 
 def distinct_postings(df: DataFrame, columns: list[str] | None = None, keep_fingerprint: bool = False) -> DataFrame:
