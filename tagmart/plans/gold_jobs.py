@@ -19,6 +19,25 @@ from tagmart.operators import analytics as A
 from tagmart.plans.silver_jobs import clean_postings
 from tagmart.sources.tables import VersionedTable, new_run_folder, read_table
 
+# The data-engineering portfolio profile of the original daily job, in its order, for callers that keep a profile in
+# code rather than in the profile table.
+DATA_ENGINEERING_PROFILE = [
+    "python",
+    "sql",
+    "etl",
+    "data-engineering",
+    "databricks",
+    "apache-spark",
+    "data-modeling",
+    "data-warehousing",
+    "azure",
+    "data-governance",
+    "git",
+    "github",
+    "pandas",
+    "rest-api",
+]
+
 GOLD_TABLES = ["skill_demand", "country_market", "job_matches", "skill_gaps", "co_occurrence", "recommendations"]
 
 
