@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tagmart.operators import analytics as A
 from tagmart.operators import profiles as P
+from tagmart.operators import recommend as R
+from tagmart.functions.tags import clean_profile
 from tagmart.operators.postings import distinct_postings, with_tags
 from tagmart.plans.analytics_jobs import POSTINGS_SQL, tagged_postings
 from tagmart.sources.tables import read_table
@@ -35,6 +37,18 @@ def profile_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.coverage_summary(_fingerprinted(spark, root), read_table(spark, root, "skill_profiles"))
 
 
+def learned_skill_recommender(spark: SparkSession, root: str, profile_id: int | None = None, k: int = TOP_N) -> DataFrame:
+    """Skills to learn next for a profile, ranked by how strongly postings tie them to the profile's skills."""
+    postings = tagged_postings(spark, root, ["id"])
+    model = R.train(postings)
+    profiles = read_table(spark, root, "skill_profiles")
+    chosen = profiles.agg(F.min("profile_id")).scalar() if profile_id is None else F.lit(profile_id)
+    basket = profiles.filter(F.col("profile_id") == chosen).select(
+        F.col("profile_id").alias("basket_id"), clean_profile(F.col("skills")).alias("skills")
+    )
+    return R.recommend(basket, model, k).select("rank", "skill", "score", "support")
+
+
 # DuckDB statements: every profile against every posting.
 PROFILE_PAIRS_SQL = f"""
 {POSTINGS_SQL},
