@@ -30,24 +30,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     structs, null unless ``data`` is an array of a readable body), ``record_count`` and ``next_cursor``.
 
     One pass parses records straight into structs. When an element of ``data`` is not an object that pass yields no
-    array, so such pages are parsed again element by element, giving the odd element a record of nulls.
+    array, so such pages are parsed again element by element, giving the odd element a record of nulls. The parse
+    is produced by a one-row generator, so filters and explodes downstream reuse it instead of reparsing the body.
     """
-    readable = body_is_object(F.col("body"))
-    direct = F.from_json(F.col("body"), PAGE_SCHEMA)
+    readable = F.coalesce(body_is_object(F.col("body")), F.lit(False))
+    parsed = F.struct(readable.alias("readable"), F.when(readable, F.from_json(F.col("body"), PAGE_SCHEMA)).alias("_page"))
+    null_record = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
     per_element = F.transform(
         F.from_json(F.col("body"), PAGE_TEXT_SCHEMA).getField("data"),
-        lambda e: F.coalesce(F.from_json(e, RECORD_SCHEMA), F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])),
+        lambda e: F.coalesce(F.from_json(e, RECORD_SCHEMA), null_record),
     )
+    records = F.when(F.col("readable"), F.coalesce(F.col("_page.data"), per_element))
     return (
         pages.withColumn("ingest_date", utc_date(F.col("fetched_at")))
-        .withColumn("readable", F.coalesce(readable, F.lit(False)))
-        .withColumn("_page", F.when(F.col("readable"), direct))
-        .withColumn(
-            "records",
-            F.when(F.col("readable"), F.coalesce(F.col("_page.data"), per_element)),
-        )
-        .withColumn("record_count", F.size("records"))
-        .withColumn("record_count", F.when(F.col("records").isNotNull(), F.col("record_count")))
+        .select("*", F.inline(F.array(parsed)))
+        .withColumn("records", records)
+        .withColumn("record_count", F.when(F.col("records").isNotNull(), F.size("records")))
         .withColumn("next_cursor", F.col("_page.metadata.next_cursor"))
         .drop("_page")
     )
