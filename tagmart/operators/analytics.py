@@ -134,13 +134,13 @@ def distinct_id_count(postings: DataFrame) -> DataFrame:
 def id_tag_sets(postings: DataFrame, clean: bool = False) -> DataFrame:
     """Per non-null id, the sorted distinct tags of its postings (``tag_set``); ``clean`` drops the blank tag.
 
-    Tags are made distinct per id before they are collected, so a set is bounded by the tag vocabulary however
-    many rows share an id.
+    Sets are collected with ``collect_set``, which deduplicates map-side before the single shuffle by id, so a set is
+    bounded by the tag vocabulary however many rows share an id.
     """
     pairs = postings.filter(F.col("id").isNotNull()).select("id", F.explode("tags").alias("tag"))
     if clean:
         pairs = pairs.filter(F.col("tag") != "")
-    return pairs.distinct().groupBy("id").agg(F.array_sort(F.collect_list("tag")).alias("tag_set"))
+    return pairs.groupBy("id").agg(F.array_sort(F.collect_set("tag")).alias("tag_set"))
 
 
 def tag_pairs(tag_sets: DataFrame) -> DataFrame:

@@ -59,6 +59,29 @@ def distinct_postings(df: DataFrame, columns: list[str] | None = None, keep_fing
     return rows if keep_fingerprint else rows.drop("_fp1", "_fp2")
 
 
+# Largest number of repeated-row fingerprints (16 bytes each) shared with every task by :func:`distinct_rows`.
+MAX_SHARED_FINGERPRINTS = 2_000_000
+
+
+def distinct_rows(df: DataFrame, max_shared: int | None = None) -> DataFrame:
+    """The distinct rows of ``df`` with every column, without shuffling whole rows when copies are few.
+
+    A first pass counts fingerprints, shuffling only 16 bytes per row, to find the fingerprints that repeat. When
+    their number is within ``max_shared`` they are broadcast: rows with a unique fingerprint pass straight through
+    and only the repeated rows are deduplicated among themselves. Otherwise the rows are made distinct the plain way.
+    """
+    limit = MAX_SHARED_FINGERPRINTS if max_shared is None else max_shared
+    keyed = df.select(*row_fingerprint(df), *df.columns)
+    repeated = keyed.groupBy("_fp1", "_fp2").count().filter(F.col("count") > 1).select("_fp1", "_fp2")
+    if repeated.count() > limit:
+        return df.distinct()
+    marks = F.broadcast(repeated.withColumn("_repeated", F.lit(True)))
+    tagged = keyed.join(marks, ["_fp1", "_fp2"], "left")
+    singles = tagged.filter(F.col("_repeated").isNull())
+    copies = tagged.filter(F.col("_repeated").isNotNull()).dropDuplicates(["_fp1", "_fp2"])
+    return singles.unionByName(copies).select(*df.columns)
+
+
 def with_tags(postings: DataFrame, slugs: str = "technology_slugs", out: str = "tags") -> DataFrame:
     """Add the posting's tag array (see :func:`tagmart.functions.posting_tags`)."""
     return postings.withColumn(out, posting_tags(F.col(slugs)))

@@ -14,7 +14,7 @@ commits batches of dates in order.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,32 +22,21 @@ from pyspark.sql import functions as F
 from tagmart.operators.records import latest_per_key
 from tagmart.operators.upsert import change_summary, duplicate_keys, key_audit, upsert
 from tagmart.schemas import RECORD_FIELDS
-from tagmart.sources.pages import HTTP_OK, explode_records, page_state, parse_pages, recency_key
+from tagmart.sources.pages import (
+    HTTP_OK,
+    as_date,
+    explode_records,
+    page_state,
+    pages_between,
+    parse_pages,
+    recency_key,
+)
 from tagmart.sources.tables import VersionedTable, new_run_folder, read_table
 from tagmart.plans.raw_jobs import latest_ingest_date
 
 LINEAGE = ["response_id", "run_id", "search_id", "page_number", "fetched_at", "ingest_date"]
 
 
-def _day_bounds(day: date) -> tuple[datetime, datetime]:
-    start = datetime.combine(day, time(0), tzinfo=timezone.utc)
-    return start, start + timedelta(days=1)
-
-
-def pages_between(pages: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """Pages fetched on UTC dates in ``[first, last]``, as a range filter on ``fetched_at`` that reaches the scan."""
-    cond = F.lit(True)
-    if first is not None:
-        cond = cond & (F.col("fetched_at") >= F.lit(_day_bounds(first)[0]))
-    if last is not None:
-        cond = cond & (F.col("fetched_at") < F.lit(_day_bounds(last)[1]))
-    return pages.filter(cond)
-
-
-def as_date(value: date | str) -> date:
-    return value if isinstance(value, date) else date.fromisoformat(str(value))
-
-
 def batch_source(records: DataFrame) -> DataFrame:
     """Source records of a batch of dates: per non-null id its latest record, and per date its latest null-id record."""
     keyed = latest_per_key(records.filter(F.col("id").isNotNull()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagmart.functions.parsing import parse_iso_timestamp, utc_date
 from tagmart.functions.tags import posting_tags
 from tagmart.operators.records import latest_per_key, record_fingerprint
-from tagmart.sources.pages import HTTP_OK, body_is_object, page_records, page_state, parse_pages
+from tagmart.sources.pages import HTTP_OK, as_date, page_records, page_state, pages_between, parse_pages
 from tagmart.sources.landing import land_pages
 from tagmart.sources.tables import new_run_folder, read_table
 
@@ -36,8 +36,9 @@ def latest_ingest_date(pages: DataFrame) -> date:
 
 def day_pages(pages: DataFrame, ingest_date: date | str) -> DataFrame:
     """Status-200 pages fetched on one UTC date, parsed; raises when the date has none."""
-    day = F.to_date(F.lit(str(ingest_date)))
-    parsed = parse_pages(pages.filter(F.col("status") == HTTP_OK)).filter(F.col("ingest_date") == day)
+    day = as_date(ingest_date)
+    parsed = parse_pages(pages_between(pages.filter(F.col("status") == HTTP_OK), day, day))
+    parsed = parsed.filter(F.col("ingest_date") == F.lit(day))
     if parsed.limit(1).count() == 0:
         raise ValueError(f"no status-200 pages fetched on {ingest_date}")
     return parsed
@@ -201,18 +202,18 @@ def replay_page_chains(spark: SparkSession, root: str) -> DataFrame:
     """
     pages = pages_table(spark, root)
     searches = read_table(spark, root, "searches")
-    first = pages.groupBy("run_id", "page_number").agg(F.min("response_id").alias("response_id"))
-    chain = parse_pages(pages.join(first, ["run_id", "page_number", "response_id"]))
-    chain = chain.select(
+    facts = parse_pages(pages).select(
         "run_id",
         "page_number",
         "response_id",
         "search_id",
         "status",
-        body_is_object(F.col("body")).alias("is_object"),
+        F.col("readable").alias("is_object"),
         "next_cursor",
         "request_cursor",
     )
+    copies = facts.groupBy("run_id", "page_number").agg(F.min_by(F.struct(*facts.columns), "response_id").alias("p"))
+    chain = copies.select("p.*")
     run_search = pages.groupBy("run_id").agg(F.min_by("search_id", "response_id").alias("search_id"))
     caps = run_search.join(searches.select("search_id", "max_pages"), "search_id", "left").select(
         "run_id",

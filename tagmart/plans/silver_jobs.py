@@ -17,7 +17,7 @@ from tagmart.functions.parsing import (
     parse_iso_timestamp,
 )
 from tagmart.functions.tags import join_tags
-from tagmart.operators.postings import distinct_postings
+from tagmart.operators.postings import distinct_postings, distinct_rows
 from tagmart.operators.quality import check_required, quality_report, violation_rows
 from tagmart.operators.upsert import key_audit, upsert
 from tagmart.plans.market_jobs import DECIMAL_SQL, ISO_SQL
@@ -28,8 +28,9 @@ REQUIRED = ["job_id", "job_title", "company"]
 
 
 def clean_postings(bronze: DataFrame) -> DataFrame:
-    """The Silver rows of a keyed posting table."""
-    rows = bronze.distinct()
+    """The Silver rows of a keyed posting table (one per distinct row; see
+    :func:`tagmart.operators.postings.distinct_rows`)."""
+    rows = distinct_rows(bronze)
     return rows.select(
         F.col("id").alias("job_id"),
         "job_title",

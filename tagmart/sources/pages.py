@@ -9,6 +9,8 @@ booleans in text fields become their JSON text.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,3 +88,18 @@ def recency_key() -> Column:
     return F.struct(
         F.col("fetched_at"), F.col("search_id"), F.col("page_number"), F.col("position"), F.col("response_id")
     )
+
+
+def as_date(value: date | str) -> date:
+    return value if isinstance(value, date) else date.fromisoformat(str(value))
+
+
+def pages_between(pages: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Pages fetched on UTC dates in ``[first, last]``, as a range filter on ``fetched_at`` that reaches the scan."""
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (F.col("fetched_at") >= F.lit(datetime.combine(first, time(0), tzinfo=timezone.utc)))
+    if last is not None:
+        end = datetime.combine(last, time(0), tzinfo=timezone.utc) + timedelta(days=1)
+        cond = cond & (F.col("fetched_at") < F.lit(end))
+    return pages.filter(cond)

@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tagmart.operators.postings import distinct_postings
+from tagmart.operators.postings import distinct_postings, distinct_rows
 
 SCHEMA = "id string, tags array<string>, sources array<struct<provider:string>>, flag boolean"
 
@@ -26,6 +26,8 @@ def test_fingerprint_distinct_equals_row_distinct(spark, data):
     want = df.distinct().count()
     assert distinct_postings(df, ["id"]).count() == want
     assert distinct_postings(df, ["id"], keep_fingerprint=True).select("_fp1", "_fp2").distinct().count() == want
+    assert sorted(map(repr, distinct_rows(df).collect())) == sorted(map(repr, df.distinct().collect()))
+    assert distinct_rows(df, max_shared=0).count() == want
 
 
 def test_null_positions_are_told_apart(spark):
