@@ -81,34 +81,32 @@ def corrupt_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_id_rows(pages: DataFrame) -> DataFrame:
+    """One row per record id of each readable status-200 page, and one row for every other page, with the page's
+    labels and a ``first`` flag on exactly one row per page. Page-level measures count ``first`` rows only, so a
+    single aggregation over this frame yields both page counts and distinct record ids from one parse."""
+    parsed = parse_pages(pages)
+    ok = (F.col("status") == HTTP_OK) & F.col("records").isNotNull()
+    rows = parsed.select(
+        "response_id", "run_id", "search_id", "ingest_date", "status", "record_count",
+        F.col("records").isNotNull().alias("has_data"),
+        F.posexplode_outer(F.when(ok, F.col("records.id"))).alias("pos", "id"),
+    )
+    return rows.withColumn("first", F.coalesce(F.col("pos") == 0, F.lit(True)))
+
+
 def page_fetch_status_report(spark: SparkSession, root: str) -> DataFrame:
     """Per search and ingest date: pages, HTTP failures, unreadable and empty pages, records and distinct ids."""
-    parsed = parse_pages(pages_table(spark, root))
+    rows = page_id_rows(pages_table(spark, root))
     ok = F.col("status") == HTTP_OK
-    per_page = parsed.groupBy("search_id", "ingest_date").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(~ok).alias("error_pages"),
-        F.count_if(ok & F.col("records").isNull()).alias("unreadable_pages"),
-        F.count_if(ok & (F.size("records") == 0)).alias("empty_pages"),
-        F.coalesce(F.sum(F.when(ok, F.col("record_count"))), F.lit(0)).cast("bigint").alias("records"),
-    )
-    ids = (
-        parsed.filter(ok)
-        .select("search_id", "ingest_date", F.explode(F.col("records.id")).alias("id"))
-        .filter(F.col("id").isNotNull())
-        .distinct()
-        .groupBy("search_id", "ingest_date")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
-    )
-    return per_page.join(ids, ["search_id", "ingest_date"], "left").select(
-        "search_id",
-        "ingest_date",
-        "pages",
-        "error_pages",
-        "unreadable_pages",
-        "empty_pages",
-        "records",
-        F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),
+    first = F.col("first")
+    return rows.groupBy("search_id", "ingest_date").agg(
+        F.count_if(first).alias("pages"),
+        F.count_if(first & ~ok).alias("error_pages"),
+        F.count_if(first & ok & ~F.col("has_data")).alias("unreadable_pages"),
+        F.count_if(first & ok & F.col("has_data") & (F.col("record_count") == 0)).alias("empty_pages"),
+        F.coalesce(F.sum(F.when(first & ok, F.col("record_count"))), F.lit(0)).cast("bigint").alias("records"),
+        F.count_distinct("id").alias("distinct_ids"),
     )
 
 
@@ -144,26 +142,18 @@ def record_repeat_profile(spark: SparkSession, root: str) -> DataFrame:
 def search_yield(spark: SparkSession, root: str) -> DataFrame:
     """Per saved search: runs, usable pages, records, distinct posting ids and ids new to the keyed table."""
     searches = read_table(spark, root, "searches").select("search_id")
-    parsed = parse_pages(pages_table(spark, root))
-    usable = (F.col("status") == HTTP_OK) & F.col("records").isNotNull()
-    per_search = parsed.groupBy("search_id").agg(
+    rows = page_id_rows(pages_table(spark, root))
+    known = read_table(spark, root, "job_postings").select("id").filter(F.col("id").isNotNull()).distinct()
+    flagged = rows.join(known.withColumn("_known", F.lit(True)), "id", "left")
+    usable = F.col("first") & (F.col("status") == HTTP_OK) & F.col("has_data")
+    per_search = flagged.groupBy("search_id").agg(
         F.count_distinct("run_id").alias("runs"),
         F.count_if(usable).alias("usable_pages"),
-        F.coalesce(F.sum(F.when(usable, F.col("record_count"))), F.lit(0)).cast("bigint").alias("records"),
-    )
-    ids = (
-        parsed.filter(usable)
-        .select("search_id", F.explode(F.col("records.id")).alias("id"))
-        .filter(F.col("id").isNotNull())
-        .distinct()
-    )
-    known = read_table(spark, root, "job_postings").select("id").filter(F.col("id").isNotNull()).distinct()
-    flagged = ids.join(known.withColumn("_known", F.lit(True)), "id", "left")
-    per_id = flagged.groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("_known").isNull()).alias("new_ids"),
+        F.sum(F.when(usable, F.col("record_count"))).alias("records"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_distinct(F.when(F.col("_known").isNull(), F.col("id"))).alias("new_ids"),
     )
-    out = searches.join(per_search, "search_id", "left").join(per_id, "search_id", "left")
+    out = searches.join(per_search, "search_id", "left")
     return out.select(
         "search_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["runs", "usable_pages", "records", "distinct_ids", "new_ids"]],
