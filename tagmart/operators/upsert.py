@@ -2,8 +2,10 @@
 
 The upsert replaces every column of a target row whose key has a source record (source nulls included), inserts
 source records with a new key, and keeps all other target rows, copies included. Null keys never match: null-key
-target rows stay and null-key source records are added. Null-key rows bypass the join entirely, so they can never
-pile up on one join partition, however many there are.
+target rows stay and null-key source records are added. Null-key rows bypass the joins entirely, so they can never
+pile up on one join partition, however many there are. The upsert is a left join of the target to the source plus
+an anti join of the source against the target's keys rather than a full outer join, which adaptive execution can
+neither broadcast nor split when skewed.
 
 The source must hold at most one record per non-null key (see :func:`tagmart.operators.records.latest_per_key`).
 """
@@ -20,49 +22,58 @@ def _split(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col(key).isNotNull()), df.filter(F.col(key).isNull())
 
 
-def _matched(target: DataFrame, source: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Full outer join of non-null keys; the source record rides along as one struct column."""
+def _with_incoming(target: DataFrame, source: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Every non-null-key target row with the source record for its key (``_new``, null when none).
+
+    A left join, so the usually much smaller source can be broadcast by adaptive execution and skewed target
+    partitions (one key on many rows) can be split; the target is never shuffled when the source is small.
+    """
     incoming = source.select(key, F.struct(*[F.col(c) for c in fields]).alias(NEW))
-    return target.join(incoming, key, "full_outer")
+    return target.join(incoming, key, "left")
+
+
+def _new_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Source rows whose key no target row carries (the target's keys are made distinct map-side first)."""
+    return source.join(target.select(key).distinct(), key, "left_anti")
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
     """The target after upserting ``source`` on ``key`` (same columns as the target, in its order)."""
     columns = target.columns
+    fields = [c for c in columns if c != key]
     source = source.select(*columns)
     t_keyed, t_null = _split(target, key)
     s_keyed, s_null = _split(source, key)
-    joined = _matched(t_keyed, s_keyed, key, [c for c in columns if c != key])
-    merged = joined.select(
+    joined = _with_incoming(t_keyed, s_keyed, key, fields)
+    updated = joined.select(
         *[
             F.col(key) if c == key else F.when(F.col(NEW).isNotNull(), F.col(f"{NEW}.{c}")).otherwise(F.col(c)).alias(c)
             for c in columns
         ]
     )
-    return merged.unionByName(t_null).unionByName(s_null)
+    return updated.unionByName(_new_keys(t_keyed, s_keyed, key)).unionByName(t_null).unionByName(s_null)
 
 
 def change_summary(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
     """What :func:`upsert` does, as rows (action, row_count) for updated, changed, inserted and untouched."""
     columns = target.columns
+    fields = [c for c in columns if c != key]
     source = source.select(*columns)
     t_keyed, t_null = _split(target, key)
     s_keyed, s_null = _split(source, key)
-    fields = [c for c in columns if c != key]
-    joined = _matched(t_keyed.withColumn("_in_target", F.lit(True)), s_keyed, key, fields)
+    joined = _with_incoming(t_keyed, s_keyed, key, fields)
     old = F.struct(*[F.col(c) for c in fields])
-    in_target = F.col("_in_target").isNotNull()
     has_new = F.col(NEW).isNotNull()
     keyed = joined.agg(
-        F.count_if(in_target & has_new).alias("updated"),
-        F.count_if(in_target & has_new & ~old.eqNullSafe(F.col(NEW))).alias("changed"),
-        F.count_if(~in_target & has_new).alias("inserted"),
-        F.count_if(in_target & ~has_new).alias("untouched"),
+        F.count_if(has_new).alias("updated"),
+        F.count_if(has_new & ~old.eqNullSafe(F.col(NEW))).alias("changed"),
+        F.count_if(~has_new).alias("untouched"),
     )
+    inserted = _new_keys(t_keyed, s_keyed, key).agg(F.count(F.lit(1))).scalar()
     totals = keyed.select(
         "updated",
         "changed",
-        (F.col("inserted") + s_null.agg(F.count(F.lit(1))).scalar()).alias("inserted"),
+        (inserted + s_null.agg(F.count(F.lit(1))).scalar()).alias("inserted"),
         (F.col("untouched") + t_null.agg(F.count(F.lit(1))).scalar()).alias("untouched"),
     )
     return totals.unpivot([], ["updated", "changed", "inserted", "untouched"], "action", "row_count").select(
