@@ -114,6 +114,17 @@ def quality_report(df: DataFrame, rules: list[Rule] | None = None, key: str = "j
     return long.select("check", F.col("violations").cast("bigint"), status.otherwise(F.lit(FAIL)).alias("status"))
 
 
+class QualityFailed(RuntimeError):
+    """Raised by :func:`enforce` when a check listed in ``fail_on`` did not pass."""
+
+
+def enforce(report: DataFrame, fail_on: list[str]) -> None:
+    """Raise before a write when any check named in ``fail_on`` has status FAIL (reporting alone never blocks)."""
+    failed = report.filter(F.col("check").isin(fail_on) & (F.col("status") == FAIL)).collect()
+    if failed:
+        raise QualityFailed(", ".join(f"{r['check']}: {r['violations']}" for r in failed))
+
+
 def violation_rows(df: DataFrame, rules: list[Rule] | None = None, key: str = "job_id") -> DataFrame:
     """One row per row and failed row-level rule: ``check``, the key and ``failures`` (predicates failed)."""
     rules = [r for r in (rules if rules is not None else default_rules()) if r.row_level]

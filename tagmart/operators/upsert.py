@@ -94,3 +94,20 @@ def key_audit(df: DataFrame, key: str = "id") -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str = "id") -> DataFrame:
     """Key values (null included) carried by more than one row, with their row counts."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
+
+
+def upsert_table(source: DataFrame, store, key: str = "id") -> DataFrame:
+    """Upsert ``source`` into a :class:`tagmart.sources.tables.VersionedTable` and return the stored result.
+
+    The first load creates the table. Rejects a source that repeats a non-null key, as a keyed merge cannot apply two
+    source rows to one target row.
+    """
+    repeated = source.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
+    if repeated.limit(1).count():
+        raise ValueError(f"source repeats a non-null {key}; keep one row per key first")
+    if store.current() is None:
+        merged = source
+    else:
+        merged = upsert(store.read(), source, key)
+    version = store.commit(merged)
+    return source.sparkSession.read.parquet(version.path)

@@ -7,6 +7,8 @@ joined into text, and salary and time texts are parsed leniently, so bad values
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tagmart.functions.parsing import (
 )
 from tagmart.functions.tags import join_tags
 from tagmart.operators.postings import distinct_postings, distinct_rows
-from tagmart.operators.quality import check_required, quality_report, violation_rows
+from tagmart.operators.quality import check_required, enforce, quality_report, violation_rows
 from tagmart.operators.upsert import key_audit, upsert
 from tagmart.plans.market_jobs import DECIMAL_SQL, ISO_SQL
 from tagmart.schemas import SILVER_FIELDS, SILVER_SCHEMA
@@ -81,15 +83,20 @@ def store_silver(rows: DataFrame, store: VersionedTable, incremental: bool = Fal
     return spark.read.parquet(version.path)
 
 
-def transform(bronze: DataFrame, store: VersionedTable) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def transform(
+    bronze: DataFrame, store: VersionedTable, fail_on: list[str] | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Clean, report quality, upsert and audit: returns (stored table, quality report, key audit, required audit).
 
-    The quality report is computed and persisted before the write; a FAIL is reported, never blocking.
+    The quality report is computed and persisted before the write; a FAIL is reported, never blocking, unless the
+    check is listed in ``fail_on``, which raises before anything is written to the table.
     """
     rows = clean_postings(bronze)
     spark = bronze.sparkSession
-    reports = f"{store.path}/_reports/{len(store.committed()):06d}"
+    reports = f"{store.path}/_reports/{len(store.committed()):06d}-{uuid.uuid4().hex[:8]}"
     quality_report(rows).write.mode("errorifexists").parquet(f"{reports}/quality")
+    if fail_on:
+        enforce(spark.read.parquet(f"{reports}/quality"), fail_on)
     table = store_silver(rows, store)
     key_audit(table, "job_id").write.mode("errorifexists").parquet(f"{reports}/key_audit")
     required_violations(table).write.mode("errorifexists").parquet(f"{reports}/required")
