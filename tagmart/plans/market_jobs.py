@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tagmart.functions.parsing import is_finite, parse_decimal, parse_iso_timestamp, utc_date, week_start
 from tagmart.functions.parsing import first_field
-from tagmart.operators.postings import distinct_postings
+from tagmart.functions.tags import clean_tags
+from tagmart.operators.postings import distinct_postings, with_tags
 from tagmart.sources.tables import read_table
 
 # Above this many distinct search terms, term matching switches from a per-row scan of one shared term array to an
@@ -222,3 +223,86 @@ SELECT DISTINCT 'work_arrangement' AS column_name, work_arrangement AS value FRO
 UNION ALL
 SELECT DISTINCT 'seniority' AS column_name, seniority AS value FROM job_postings
 """
+
+
+def skill_demand_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Skill-tag occurrences per week (Monday start) of posting date, to follow demand for each skill over time.
+    Postings whose date does not parse are left out; blank tags are dropped."""
+    postings = with_tags(_postings(spark, root, ["date_posted", "technology_slugs"]))
+    dated = postings.withColumn("week_start", week_start(utc_date(parse_iso_timestamp(F.col("date_posted")))))
+    occurrences = dated.filter(F.col("week_start").isNotNull()).select("week_start", F.explode("tags").alias("technology"))
+    return (
+        occurrences.filter(F.col("technology") != "")
+        .groupBy("week_start", "technology")
+        .agg(F.count(F.lit(1)).alias("job_count"))
+    )
+
+
+SKILL_DEMAND_WEEKLY_SQL = f"""
+WITH postings AS (SELECT DISTINCT * FROM job_postings),
+p AS (SELECT CAST(({ISO_SQL.format(c="date_posted")}) AT TIME ZONE 'UTC' AS DATE) AS d,
+             list_transform(string_split(coalesce(array_to_string(
+                 list_filter(technology_slugs, lambda x: x IS NOT NULL), ','), ''), ','), lambda x: trim(x, ' ')) AS tags
+      FROM postings)
+SELECT (d - ((isodow(d) - 1) * INTERVAL 1 DAY))::DATE AS week_start, technology, count(*)::BIGINT AS job_count
+FROM (SELECT d, unnest(tags) AS technology FROM p WHERE d IS NOT NULL) WHERE technology <> ''
+GROUP BY 1, 2
+"""
+
+
+def salary_by_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Per skill tag, the postings with a sane advertised salary range (0 <= min <= max, both finite) and the mean
+    bounds; each posting counts once per distinct non-blank tag."""
+    postings = with_tags(_postings(spark, root, ["min_annual_salary_usd", "max_annual_salary_usd", "technology_slugs"]))
+    lo = parse_decimal(F.col("min_annual_salary_usd"))
+    hi = parse_decimal(F.col("max_annual_salary_usd"))
+    sane = postings.select(lo.alias("lo"), hi.alias("hi"), F.explode(clean_tags(F.col("tags"))).alias("technology")).filter(
+        is_finite(F.col("lo")) & is_finite(F.col("hi")) & (F.col("lo") >= 0) & (F.col("lo") <= F.col("hi"))
+    )
+    return sane.groupBy("technology").agg(
+        F.count(F.lit(1)).alias("jobs_with_salary"),
+        F.avg("lo").alias("avg_min_salary"),
+        F.avg("hi").alias("avg_max_salary"),
+    )
+
+
+SALARY_BY_SKILL_SQL = f"""
+WITH postings AS (SELECT DISTINCT * FROM job_postings),
+p AS (SELECT {DECIMAL_SQL.format(c="min_annual_salary_usd")} AS lo, {DECIMAL_SQL.format(c="max_annual_salary_usd")} AS hi,
+             list_distinct(list_filter(list_transform(string_split(coalesce(array_to_string(
+                 list_filter(technology_slugs, lambda x: x IS NOT NULL), ','), ''), ','), lambda x: trim(x, ' ')),
+                 lambda x: x <> '')) AS tags
+      FROM postings)
+SELECT technology, count(*)::BIGINT AS jobs_with_salary, avg(lo) AS avg_min_salary, avg(hi) AS avg_max_salary
+FROM (SELECT lo, hi, unnest(tags) AS technology FROM p WHERE isfinite(lo) AND isfinite(hi) AND lo >= 0 AND lo <= hi)
+GROUP BY technology
+"""
+
+
+def discovery_lag_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing board (first source; null a group): postings whose posting and discovery times both parse, their
+    mean lag from posting to discovery in hours, and how many were discovered before they were posted."""
+    postings = _postings(spark, root, ["sources", "date_posted", "discovered_at"])
+    posted = parse_iso_timestamp(F.col("date_posted"))
+    found = parse_iso_timestamp(F.col("discovered_at"))
+    lag_hours = (F.unix_micros(found) - F.unix_micros(posted)) / F.lit(3_600_000_000)
+    timed = postings.select(first_field(F.col("sources"), "provider").alias("provider"), lag_hours.alias("lag")).filter(
+        F.col("lag").isNotNull()
+    )
+    return timed.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("timed_jobs"),
+        F.avg("lag").alias("avg_lag_hours"),
+        F.count_if(F.col("lag") < 0).alias("discovered_before_posted"),
+    )
+
+
+DISCOVERY_LAG_BY_SOURCE_SQL = f"""
+WITH postings AS (SELECT DISTINCT * FROM job_postings),
+p AS (SELECT sources[1].provider AS provider,
+             (epoch_us({ISO_SQL.format(c="discovered_at")}) - epoch_us({ISO_SQL.format(c="date_posted")})) / 3600000000.0
+               AS lag
+      FROM postings)
+SELECT provider, count(*)::BIGINT AS timed_jobs, avg(lag) AS avg_lag_hours,
+       count_if(lag < 0)::BIGINT AS discovered_before_posted
+FROM p WHERE lag IS NOT NULL GROUP BY provider
+"""

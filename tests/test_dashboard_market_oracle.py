@@ -22,6 +22,9 @@ CASES = [
     (M.weekly_posting_trend, M.WEEKLY_POSTING_TREND_SQL),
     (M.cohort_sizes_per_search, M.COHORT_SIZES_PER_SEARCH_SQL),
     (M.categorical_values_review, M.CATEGORICAL_VALUES_REVIEW_SQL),
+    (M.skill_demand_weekly, M.SKILL_DEMAND_WEEKLY_SQL),
+    (M.salary_by_skill, M.SALARY_BY_SKILL_SQL),
+    (M.discovery_lag_by_source, M.DISCOVERY_LAG_BY_SOURCE_SQL),
 ]
 
 
