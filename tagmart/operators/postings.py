@@ -12,11 +12,13 @@ the hash.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagmart.functions.tags import posting_tags
+from tagmart.sources.tables import work_root
 
 COHORT_TERM = "data engineer"
 
@@ -66,20 +68,32 @@ MAX_SHARED_FINGERPRINTS = 2_000_000
 def distinct_rows(df: DataFrame, max_shared: int | None = None) -> DataFrame:
     """The distinct rows of ``df`` with every column, without shuffling whole rows when copies are few.
 
-    A first pass counts fingerprints, shuffling only 16 bytes per row, to find the fingerprints that repeat. When
-    their number is within ``max_shared`` they are broadcast: rows with a unique fingerprint pass straight through
-    and only the repeated rows are deduplicated among themselves. Otherwise the rows are made distinct the plain way.
+    Works on a Parquet scan, whose rows carry a stable identity (file and row index). A first pass shuffles only
+    fingerprints and picks one occurrence of every repeated fingerprint. When their number is within ``max_shared``
+    they are broadcast, and a second pass keeps each row whose fingerprint is unique or which is the chosen
+    occurrence: no row is shuffled, whatever the share of copies in one group. The small repeated set is
+    checkpointed to the session's shared folder, so it is computed once for its size check and its broadcast.
+    Other inputs, or too many repeated fingerprints, are made distinct the plain way.
     """
     limit = MAX_SHARED_FINGERPRINTS if max_shared is None else max_shared
-    keyed = df.select(*row_fingerprint(df), *df.columns)
-    repeated = keyed.groupBy("_fp1", "_fp2").count().filter(F.col("count") > 1).select("_fp1", "_fp2")
+    try:
+        origin = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+        keyed = df.select(*row_fingerprint(df), origin.alias("_origin"), *df.columns)
+    except AnalysisException:
+        return df.distinct()
+    repeated = (
+        keyed.groupBy("_fp1", "_fp2")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_origin").alias("_chosen"))
+        .filter(F.col("n") > 1)
+        .select("_fp1", "_fp2", "_chosen")
+    )
+    work_root(df.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
     if repeated.count() > limit:
         return df.distinct()
-    marks = F.broadcast(repeated.withColumn("_repeated", F.lit(True)))
-    tagged = keyed.join(marks, ["_fp1", "_fp2"], "left")
-    singles = tagged.filter(F.col("_repeated").isNull())
-    copies = tagged.filter(F.col("_repeated").isNotNull()).dropDuplicates(["_fp1", "_fp2"])
-    return singles.unionByName(copies).select(*df.columns)
+    tagged = keyed.join(F.broadcast(repeated), ["_fp1", "_fp2"], "left")
+    keep = F.col("_chosen").isNull() | (F.col("_origin") == F.col("_chosen"))
+    return tagged.filter(keep).select(*df.columns)
 
 
 def with_tags(postings: DataFrame, slugs: str = "technology_slugs", out: str = "tags") -> DataFrame:

@@ -38,3 +38,16 @@ def test_null_positions_are_told_apart(spark):
         SCHEMA,
     )
     assert distinct_postings(df, ["id"]).count() == 8
+
+
+def test_distinct_rows_on_parquet_keeps_one_of_each(spark, tmp_path):
+    base = [("a", ["x", None], [("p",)], True), ("a", [None, "x"], None, None), (None, None, [None], False),
+            ("b", [], [], True)]
+    rows = base * 3 + [("c", ["y"], None, None)]
+    path = str(tmp_path / "rows")
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = distinct_rows(df)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, df.distinct().collect()))
+    assert got.count() == 5
+    assert distinct_rows(df, max_shared=0).count() == 5
