@@ -19,6 +19,8 @@ from tagmart.functions.parsing import utc_date
 from tagmart.sources.pages import HTTP_OK
 
 FILE_NAME_PATTERN = r"^jobs_page_(-?\d+)_(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})Z_(-?\d+)\.json$"
+# File names of the plain dated layout, ``<root>/YYYY-MM-DD/jobs_page_<page>_<YYYY-MM-DDTHH-MM-SSZ>.json``.
+DATED_FILE_NAME_PATTERN = r"^jobs_page_(-?\d+)_(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})Z\.json$"
 MANIFEST_SCHEMA = "response_id long, ingest_date date, file_name string, bytes long, landed boolean"
 
 
@@ -105,3 +107,25 @@ def read_landed_pages(spark: SparkSession, root: str, ingest_date=None) -> DataF
         "ingest_date",
         "file_name",
     )
+
+
+def read_dated_pages(spark: SparkSession, root: str, ingest_date) -> DataFrame:
+    """One ingest date of the plain dated layout (``<root>/YYYY-MM-DD/jobs_page_<page>_<fetched>.json``, one
+    document per file) as page rows: ``page_number, fetched_at, status, body, ingest_date, file_name``. Raises when
+    the date has no files."""
+    day = str(ingest_date)
+    raw = spark.read.option("pathGlobFilter", "jobs_page_*.json").text(f"{root.rstrip('/')}/{day}", wholetext=True)
+    raw = raw.select("value", F.col("_metadata.file_name").alias("file_name"))
+
+    def part(i: int):
+        return F.regexp_extract("file_name", DATED_FILE_NAME_PATTERN, i)
+
+    stamp = F.concat(part(2), F.lit("T"), part(3), F.lit(":"), part(4), F.lit(":"), part(5), F.lit("Z"))
+    return raw.select(
+        part(1).cast("int").alias("page_number"),
+        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("fetched_at"),
+        F.lit(HTTP_OK).alias("status"),
+        F.col("value").alias("body"),
+        F.lit(day).cast("date").alias("ingest_date"),
+        "file_name",
+    )

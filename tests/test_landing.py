@@ -3,8 +3,11 @@ on a rerun."""
 
 import os
 
+import pytest
+
 from tagmart.plans import raw_jobs as R
-from tagmart.sources.landing import land_pages, read_landed_pages
+from tagmart.sources.landing import land_pages, read_dated_pages, read_landed_pages
+from tagmart.sources.pages import parse_pages
 from tests.compare import assert_same, normalised
 
 
@@ -34,3 +37,23 @@ def test_read_one_landed_day(spark, sf01, tmp_path):
     day = R.latest_ingest_date(pages)
     got = read_landed_pages(spark, root, day)
     assert got.count() == R.read_raw_day(spark, sf01, day).count()
+
+
+def test_read_dated_layout(spark, tmp_path):
+    # Made-up pages in the plain dated layout: one pretty-printed document per file, one of them truncated.
+    day = tmp_path / "raw" / "2026-12-04"
+    day.mkdir(parents=True)
+    docs = {
+        "jobs_page_1_2026-12-04T10-00-00Z.json": '{\n  "data": [{"id": "a"}],\n  "metadata": {"next_cursor": "c"}\n}',
+        "jobs_page_2_2026-12-04T10-00-05Z.json": '{"data": [{"id": "b"}, {"id": "c"}]',
+    }
+    for name, text in docs.items():
+        (day / name).write_text(text, encoding="utf-8")
+    pages = read_dated_pages(spark, str(tmp_path / "raw"), "2026-12-04")
+    got = {r["page_number"]: r for r in pages.collect()}
+    assert got[1]["body"] == docs["jobs_page_1_2026-12-04T10-00-00Z.json"]
+    assert str(got[2]["fetched_at"]) == "2026-12-04 10:00:05"
+    parsed = {r["page_number"]: (r["readable"], r["record_count"]) for r in parse_pages(pages).collect()}
+    assert parsed == {1: (True, 1), 2: (False, None)}
+    with pytest.raises(Exception):
+        read_dated_pages(spark, str(tmp_path / "raw"), "2026-12-05").collect()
