@@ -63,3 +63,10 @@ def test_dedup_shuffles_narrow_columns(spark, sf001):
     text = plan(J.country_market(spark, sf001))
     exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
     assert exchanges and all("description" not in line for line in exchanges)
+
+
+def test_silver_dedup_shuffles_no_whole_rows(spark, sf001):
+    rows = S.clean_postings(spark.read.parquet(f"{sf001}/job_postings.parquet"))
+    text = plan(rows)
+    exchanges = [line for line in text.split("\n") if "Exchange" in line and "Broadcast" not in line]
+    assert all("description" not in line for line in exchanges)
