@@ -37,13 +37,32 @@ def _new_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return source.join(target.select(key).distinct(), key, "left_anti")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
-    """The target after upserting ``source`` on ``key`` (same columns as the target, in its order)."""
+# Largest number of source keys that :func:`upsert` broadcasts to leave the target unshuffled.
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def upsert(target: DataFrame, source: DataFrame, key: str = "id", max_broadcast_keys: int | None = None) -> DataFrame:
+    """The target after upserting ``source`` on ``key`` (same columns as the target, in its order).
+
+    When the source's keys are few enough (checked against ``max_broadcast_keys``), only the keys are broadcast:
+    target rows without a source record pass through a broadcast anti join, and only the rows being replaced, about
+    as many as the source, are joined to their records, so the target is never shuffled. Otherwise the target is
+    joined to the source directly.
+    """
     columns = target.columns
     fields = [c for c in columns if c != key]
     source = source.select(*columns)
     t_keyed, t_null = _split(target, key)
     s_keyed, s_null = _split(source, key)
+    limit = MAX_BROADCAST_KEYS if max_broadcast_keys is None else max_broadcast_keys
+    keys = s_keyed.select(key)
+    if keys.count() <= limit:
+        shared = F.broadcast(keys)
+        untouched = t_keyed.join(shared, key, "left_anti")
+        hit = t_keyed.join(shared, key, "left_semi").select(key)
+        replaced = hit.join(s_keyed, key)
+        inserted = s_keyed.join(hit.distinct(), key, "left_anti")
+        return untouched.unionByName(replaced).unionByName(inserted).unionByName(t_null).unionByName(s_null)
     joined = _with_incoming(t_keyed, s_keyed, key, fields)
     updated = joined.select(
         *[

@@ -58,10 +58,19 @@ def test_idempotent_for_non_null_keys(spark, t, s):
     assert rows(once) == sorted(want, key=repr)
 
 
-def test_small_source_is_broadcast(spark):
-    target = spark.range(200_000).selectExpr("cast(id as string) as id", "id as v")
+def test_small_source_leaves_target_unshuffled(spark, tmp_path):
+    path = str(tmp_path / "target")
+    spark.range(200_000).selectExpr("cast(id as string) as id", "id as v").write.parquet(path)
+    target = spark.read.parquet(path)
     source = spark.createDataFrame([("7", 70), ("new", 1)], SCHEMA)
     merged = upsert(target, source)
     assert merged.count() == 200_001
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "FullOuter" not in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_both_strategies_agree(spark):
+    target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), (None, 3), ("d", 4)], SCHEMA)
+    source = spark.createDataFrame([("a", 9), ("c", 3), (None, 5), ("d", None)], SCHEMA)
+    assert rows(upsert(target, source)) == rows(upsert(target, source, max_broadcast_keys=0))
