@@ -144,7 +144,10 @@ def search_yield(spark: SparkSession, root: str) -> DataFrame:
     searches = read_table(spark, root, "searches").select("search_id")
     rows = page_id_rows(pages_table(spark, root))
     known = read_table(spark, root, "job_postings").select("id").filter(F.col("id").isNotNull()).distinct()
-    flagged = rows.join(known.withColumn("_known", F.lit(True)), "id", "left")
+    # Rows without an id (pages with no records) cannot match, so they bypass the join instead of piling onto the
+    # partition of the null key.
+    keyed = rows.filter(F.col("id").isNotNull()).join(known.withColumn("_known", F.lit(True)), "id", "left")
+    flagged = keyed.unionByName(rows.filter(F.col("id").isNull()).withColumn("_known", F.lit(None).cast("boolean")))
     usable = F.col("first") & (F.col("status") == HTTP_OK) & F.col("has_data")
     per_search = flagged.groupBy("search_id").agg(
         F.count_distinct("run_id").alias("runs"),
