@@ -16,6 +16,7 @@ from tagmart.functions.parsing import parse_iso_timestamp, utc_date
 from tagmart.functions.tags import posting_tags
 from tagmart.operators.records import latest_per_key, record_fingerprint
 from tagmart.sources.pages import HTTP_OK, as_date, page_records, page_state, pages_between, parse_pages
+from tagmart.sources.fetch import fetch_pages, raise_on_errors
 from tagmart.sources.landing import land_pages
 from tagmart.sources.tables import new_run_folder, read_table
 
@@ -70,6 +71,22 @@ FROM api_responses WHERE status = 200
 """
 
 
+def fetch_and_land(searches: DataFrame, make_transport, landing_root: str, responses_path: str) -> DataFrame:
+    """Fetch every active search, keep every response, land the good pages, then raise if any fetch failed.
+
+    The responses are written once as a table at ``responses_path`` (with ``response_id`` and ``run_id``) before
+    anything else reads them, so no request is repeated by a later action; landing then reads that table. Returns
+    the landing manifest when every fetch succeeded.
+    """
+    fetched = fetch_pages(searches, make_transport).withColumn("response_id", F.monotonically_increasing_id())
+    runs = fetched.withColumn("run_id", F.xxhash64("search_id", F.lit(responses_path)))
+    runs.write.mode("errorifexists").parquet(responses_path)
+    stored = searches.sparkSession.read.parquet(responses_path)
+    manifest = land_pages(stored, landing_root)
+    raise_on_errors(stored)
+    return manifest
+
+
 def corrupt_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every landed page that cannot be read as a page of records, with the first reason that applies."""
     parsed = parse_pages(pages_table(spark, root))

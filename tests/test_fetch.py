@@ -2,7 +2,11 @@
 
 import json
 
+import pytest
+
+from tagmart.plans.raw_jobs import fetch_and_land
 from tagmart.sources import fetch as Fetch
+from tagmart.sources.landing import read_landed_pages
 
 
 def scripted(cursors, statuses=None):
@@ -80,3 +84,27 @@ def test_fetch_pages_in_parallel(spark):
 
     got = Fetch.fetch_pages(searches, make).select("search_id", "page_number", "status").collect()
     assert sorted(tuple(r) for r in got) == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (3, 1, 200), (3, 2, 200), (3, 3, 200), (3, 4, 200)]
+
+
+def test_fetch_and_land_lands_good_pages_then_raises(spark, tmp_path):
+    searches = spark.createDataFrame(
+        [(1, ["a"], 25, 3, True), (2, ["b"], 25, 3, True)],
+        "search_id long, job_title_or array<string>, page_size int, max_pages int, is_active boolean",
+    )
+
+    def make():
+        # A made-up API: search 2 fails on its second page.
+        def send(search_id, request):
+            n = int(request.get("cursor", "p0")[1:]) + 1
+            if search_id == 2 and n == 2:
+                return 500, json.dumps({"error": {"code": 500}})
+            return 200, json.dumps({"data": [{"id": f"{search_id}-{n}"}], "metadata": {"next_cursor": f"p{n}"}})
+
+        return send
+
+    with pytest.raises(RuntimeError, match="failed"):
+        fetch_and_land(searches, make, str(tmp_path / "raw"), str(tmp_path / "responses"))
+    responses = spark.read.parquet(str(tmp_path / "responses"))
+    assert responses.count() == 5 and responses.filter("status = 500").count() == 1
+    landed = read_landed_pages(spark, str(tmp_path / "raw"))
+    assert landed.count() == 4
