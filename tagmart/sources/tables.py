@@ -70,13 +70,6 @@ class _Fs:
             p = self._path_cls(p, part)
         return bool(self.fs.exists(p))
 
-    def write_text(self, name: str, text: str) -> None:
-        out = self.fs.create(self._path_cls(self.root, name), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
 
 @dataclass(frozen=True)
 class Version:
