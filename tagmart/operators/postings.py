@@ -12,6 +12,8 @@ the hash.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def distinct_rows(df: DataFrame, max_shared: int | None = None) -> DataFrame:
     fingerprints and picks one occurrence of every repeated fingerprint. When their number is within ``max_shared``
     they are broadcast, and a second pass keeps each row whose fingerprint is unique or which is the chosen
     occurrence: no row is shuffled, whatever the share of copies in one group. The small repeated set is
-    checkpointed to the session's shared folder, so it is computed once for its size check and its broadcast.
+    written to the session's shared folder, so it is computed once for its size check and its broadcast.
     Other inputs, or too many repeated fingerprints, are made distinct the plain way.
     """
     limit = MAX_SHARED_FINGERPRINTS if max_shared is None else max_shared
@@ -87,8 +89,10 @@ def distinct_rows(df: DataFrame, max_shared: int | None = None) -> DataFrame:
         .filter(F.col("n") > 1)
         .select("_fp1", "_fp2", "_chosen")
     )
-    work_root(df.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tagmart/repeated_rows/{uuid.uuid4().hex}"
+    repeated.write.mode("errorifexists").parquet(path)
+    repeated = spark.read.parquet(path)
     if repeated.count() > limit:
         return df.distinct()
     tagged = keyed.join(F.broadcast(repeated), ["_fp1", "_fp2"], "left")

@@ -13,6 +13,7 @@ commits batches of dates in order.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -31,7 +32,7 @@ from tagmart.sources.pages import (
     parse_pages,
     recency_key,
 )
-from tagmart.sources.tables import VersionedTable, new_run_folder, read_table, work_root
+from tagmart.sources.tables import VersionedTable, new_run_folder, read_table
 from tagmart.plans.raw_jobs import latest_ingest_date
 
 LINEAGE = ["response_id", "run_id", "search_id", "page_number", "fetched_at", "ingest_date"]
@@ -50,11 +51,12 @@ def batch_source(records: DataFrame) -> DataFrame:
     return keyed.unionByName(nulls)
 
 
-def materialised(source: DataFrame) -> DataFrame:
-    """The source records written once to the session's shared checkpoint folder, so the upsert's size check and
-    its write read them instead of reparsing the pages, and a lost executor does not send the job back to them."""
-    work_root(source.sparkSession)
-    return source.checkpoint(eager=True)
+def materialised(source: DataFrame, store: VersionedTable) -> DataFrame:
+    """The source records written once as a table beside the store, so the upsert's size check and its write read
+    them instead of reparsing the pages, and a lost executor does not send the job back to them."""
+    path = f"{store.path}/_sources/{uuid.uuid4().hex}"
+    source.write.mode("errorifexists").parquet(path)
+    return source.sparkSession.read.parquet(path)
 
 
 def skipped_pages(parsed: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def ingest_day(pages: DataFrame, target: DataFrame, ingest_date: date | str, sto
     """Upsert one ingest date's latest records over ``target`` and commit the result as a new version of ``store``."""
     day = as_date(ingest_date)
     parsed, records = day_records(pages, day)
-    merged = upsert(target.select(*RECORD_FIELDS), materialised(latest_per_key(records)))
+    merged = upsert(target.select(*RECORD_FIELDS), materialised(latest_per_key(records), store))
     return _commit(store, merged, skipped_pages(parsed), day)
 
 
@@ -131,7 +133,7 @@ def backfill(pages: DataFrame, target: DataFrame, store: VersionedTable) -> Bron
     last = parsed.filter(F.col("status") == HTTP_OK).agg(F.max("ingest_date")).first()[0]
     if last is None:
         raise ValueError("no status-200 pages to backfill")
-    merged = upsert(target.select(*RECORD_FIELDS), materialised(batch_source(records)))
+    merged = upsert(target.select(*RECORD_FIELDS), materialised(batch_source(records), store))
     return _commit(store, merged, skipped_pages(parsed), last)
 
 
@@ -178,7 +180,7 @@ def resume_backfill(
         target = store.read() if store.current() is not None else base.select(*RECORD_FIELDS)
         parsed = parse_pages(pages_between(pages, batch[0], batch[-1]))
         parsed = parsed.filter(F.col("ingest_date").between(F.lit(batch[0]), F.lit(batch[-1])))
-        merged = upsert(target, materialised(batch_source(explode_records(parsed, LINEAGE))))
+        merged = upsert(target, materialised(batch_source(explode_records(parsed, LINEAGE)), store))
         _commit(store, merged, skipped_pages(parsed), batch[-1])
         commits += 1
     return store.read() if store.current() is not None else base.select(*RECORD_FIELDS)
