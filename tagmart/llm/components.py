@@ -1,0 +1,48 @@
+"""Connected components of a graph given as links, with DataFrame operations only."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagmart.llm.work import stored
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """One row (``node``, ``root``) per linked node; ``root`` is the smallest node reachable from it.
+
+    Alternates two steps until nothing changes: every node links its larger neighbours to its smallest one, then its
+    smaller neighbours to the smallest. Each step only replaces links, so their number never exceeds the first
+    step's, and the number of rounds grows with the logarithm of a component's length. A node with many neighbours
+    is summed before the shuffle; its neighbour list is joined, never gathered.
+    Nulls link nothing; links of a node to itself and repeated links are ignored.
+    """
+    edges = stored(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+        .distinct()
+    )
+    before = None
+    while True:
+        # Larger neighbours of each node move to the node's smallest neighbour.
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (
+            edges.select(F.col("u").alias("x"), F.col("v").alias("u")).join(least, "u")
+            .select(F.col("x").alias("u"), F.col("m").alias("v")).distinct()
+        )
+        # Smaller neighbours, and the node itself, move to the smallest.
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (
+            large.join(smallest, "u")
+            .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.*").where("u != v").distinct()
+        )
+        edges = stored(small)
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            break
+        before = state
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+    )
