@@ -9,6 +9,7 @@ each pre-token is encoded alone. Decoding looks up each id's bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: One character per byte, none of them white space or otherwise special to sentencepiece.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 TO_CHARS = {b: c for b, c in enumerate(BYTE_CHARS)}
-#: Distinct pre-tokens remembered by a worker before it starts afresh.
-MEMORY = 400_000
+#: Distinct words remembered by a worker before it starts afresh, and texts encoded together.
+MEMORY = 500_000
+GROUP = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,28 +57,47 @@ def build_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class Coder:
-    """Encodes and decodes with one model, remembering the ids of pre-tokens it has seen."""
+    """Encodes and decodes with one model, remembering the ids of the pre-tokens and words it has seen.
+
+    A single space between two other characters always starts a pre-token, so a text falls into words there, and each
+    word's ids hold wherever it stands. Texts with other white space around a space are split as a whole.
+    """
 
     def __init__(self, model: bytes, pattern: str):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size() - 1)]
         self.tokens = [bytes(ord(c) - 0x100 for c in name) for name in names]
-        self.whole = {name: np.int32(i).tobytes() for i, name in enumerate(names)}
+        self.whole = {name: array("i", [i]).tobytes() for i, name in enumerate(names)}
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit integers."""
-        parts = self.split(text)
-        known = self.known
-        if new := [p for p in set(parts) if p not in known]:
-            if len(known) > MEMORY:
-                known.clear()
-                new = list(set(parts))
-            mapped = [p.encode().decode("latin-1").translate(TO_CHARS) for p in new]
-            for part, name, ids in zip(new, mapped, self.pieces.encode(mapped, num_threads=1)):
-                known[part] = self.whole.get(name) or np.array(ids, np.int32).tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
+
+    def encode_parts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers, pre-token by pre-token."""
+        parts = [self.split(t) for t in texts]
+        new = list({p for own in parts for p in own}.difference(self.parts))
+        mapped = [p.encode().decode("latin-1").translate(TO_CHARS) for p in new]
+        for part, name, ids in zip(new, mapped, self.pieces.encode(mapped, num_threads=1)):
+            self.parts[part] = self.whole.get(name) or array("i", ids).tobytes()
+        return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers."""
+        words = self.words
+        if len(words) > MEMORY:
+            words.clear()
+            self.parts.clear()
+        split = [t.split(" ") for t in texts]
+        new = list({w for own in split for w in own[1:]}.difference(words))
+        usable = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        words.update(dict.fromkeys(new))
+        words.update(zip(usable, self.encode_parts([f" {w}" for w in usable])))
+        packed = []
+        for text, own, first in zip(texts, split, self.encode_parts([own[0] for own in split])):
+            rest = [words[w] for w in own[1:]]
+            apart = None not in rest and own[0] and not own[0][-1].isspace()
+            packed.append(first + b"".join(rest) if apart or not rest else self.encode_parts([text])[0])
+        return packed
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -93,7 +114,8 @@ def encode_text(text: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Col
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(model, pattern)
         for texts in batches:
-            packed = [coder.encode(t) if t else b"" for t in texts.to_pylist()]
+            rows = [t or "" for t in texts.to_pylist()]
+            packed = [p for k in range(0, len(rows), GROUP) for p in coder.encode(rows[k : k + GROUP])]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 

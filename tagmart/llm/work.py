@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagmart.sources.tables import work_root
 
@@ -13,3 +14,11 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(work_root(df.sparkSession))
     return df.checkpoint()
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """Inner join to a stored table of narrow rows, sent to every task if it has ``most`` rows or fewer.
+
+    Beyond that both sides are shuffled; the rows returned are the same.
+    """
+    return rows.join(F.broadcast(few) if few.count() <= most else few, key)
