@@ -1,10 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised (lower case, letters and digits only) and equal ones collapse to one. Each distinct line gets a
-SimHash of its words. Two fingerprints that differ in at most ``BLOCKS - 2`` bits agree in two of ``BLOCKS`` blocks, so
-lines meet under every pair of blocks. Sorted by fingerprint there, each line is paired with the one before it and with
-the first of the run, which keeps a thousand variants of one line at two pairs each. Pairs count as links once their edit
-similarity is verified, and of every connected group only the first occurrence (by document, then line) stays.
+Lines are normalised (lower case, trimmed) and equal ones collapse to one. Each distinct line gets a SimHash of its words.
+Two fingerprints that differ in at most ``BLOCKS - 2`` bits agree in two of ``BLOCKS`` blocks, so fingerprints meet under
+every pair of blocks. Sorted there, each is paired with the one before it and with the first of the run, which keeps a
+thousand variants of one line at two pairs each. Pairs count as links once their edit similarity is verified, and of
+every connected group only the first occurrence (by document, then line) stays.
 
 Lines of fewer than ``MIN_WORDS`` words are never removed. Built from DataFrame functions only.
 """
@@ -31,7 +31,7 @@ LANES = 0x0101010101010101
 
 
 def normalise(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.lower(line))
 
 
 def simhash(words: Column) -> Column:
@@ -60,18 +60,26 @@ def _block_masks() -> list[int]:
 
 
 def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``line`` ids worth an edit distance, from distinct lines with their ``print``."""
-    entries = lines.select("line", "print", F.explode(F.lit(_block_masks())).alias("mask")).withColumn(
-        "value", F.col("print").bitwiseAND(F.col("mask"))
+    """Pairs (``a``, ``b``) of ``line`` ids worth an edit distance, from distinct lines with their ``print``.
+
+    Lines with the same fingerprint are paired with the first of them, which also stands for them in other pairs.
+    """
+    heads = stored(lines.groupBy("print").agg(F.min("line").alias("head"), F.count("*").alias("n")))
+    same = lines.join(heads.where("n > 1").drop("n"), "print").select(F.col("line").alias("a"), F.col("head").alias("b"))
+    entries = heads.select("print", F.explode(F.lit(_block_masks())).alias("mask")).select(
+        "print", F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask"))).alias("key")
     )
-    run = Window.partitionBy("mask", "value").orderBy("print", "line")
-    here = F.struct("line", "print")
-    met = entries.select("line", "print", F.lag(here).over(run).alias("last"), F.first(here).over(run).alias("first")).where("last IS NOT NULL")
-    pairs = met.select("line", "print", F.explode(F.array("last", "first")).alias("other"))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("other.print"))) <= FAR_BITS
-    return pairs.where(near & (F.col("line") != F.col("other.line"))).select(
-        F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")
+    run = Window.partitionBy("key").orderBy("print")
+    met = entries.select("print", F.lag("print").over(run).alias("last"), F.first("print").over(run).alias("first")).where("last IS NOT NULL")
+    pairs = met.select("print", F.explode(F.array("last", "first")).alias("other")).where(
+        F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= FAR_BITS
     ).distinct()
+    named = heads.select("print", "head")
+    close = (
+        pairs.join(named.withColumnRenamed("head", "a"), "print")
+        .join(named.select(F.col("print").alias("other"), F.col("head").alias("b")), "other").select("a", "b")
+    )
+    return same.unionByName(close).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _similar(a: str, b: str) -> Column:
@@ -93,7 +101,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     seen = stored(plain.select("doc_id", "line_no", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"),
                                simhash(F.col("words")).alias("print")))
-    distinct = seen.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("print").alias("print"))
+    distinct = stored(
+        seen.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("print").alias("print"))
+    )
     pairs = stored(candidate_pairs(distinct))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -122,11 +132,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     ``removed`` names a column to add with the number of lines taken out. A document whose lines all occur earlier
     keeps its row with an empty text; a null text stays null.
     """
-    gone = repeated_lines(docs, doc_id, text).groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
+    gone = stored(repeated_lines(docs, doc_id, text).groupBy("doc_id").agg(F.collect_list("line_no").alias("gone")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"))
     lines = F.split(F.col("row")[text], "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     cleaned = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
-    found = rows.join(gone, "doc_id", "left")
+    found = join_few(rows, gone, "doc_id", "left")
     columns = [cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
     return found.select(*columns, *([F.coalesce(F.size("gone"), F.lit(0)).alias(removed)] if removed else []))

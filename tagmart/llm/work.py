@@ -16,9 +16,9 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
-    """Inner join to a stored table of narrow rows, sent to every task if it has ``most`` rows or fewer.
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner", most: int = 1_000_000) -> DataFrame:
+    """Join to a stored table of narrow rows, sent to every task if it has ``most`` rows or fewer.
 
     Beyond that both sides are shuffled; the rows returned are the same.
     """
-    return rows.join(F.broadcast(few) if few.count() <= most else few, key)
+    return rows.join(F.broadcast(few) if few.count() <= most else few, key, how)
