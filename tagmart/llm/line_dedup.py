@@ -23,8 +23,8 @@ from tagmart.llm.work import join_few, stored
 MIN_WORDS = 5
 SIMILARITY = 0.8
 BLOCKS = 5
-#: Fingerprints this far apart are not worth an edit distance: similar lines are closer, strangers differ in 32 bits.
-FAR_BITS = 12
+#: Fingerprints further apart are not worth an edit distance: lines that share only their common words are.
+FAR_BITS = 6
 #: Votes are counted in eight 7-bit lanes per number, so a line votes with its words of the lowest hashes.
 VOTERS = 126
 LANES = 0x0101010101010101
@@ -40,15 +40,14 @@ def simhash(words: Column) -> Column:
     votes = F.when(F.size(hashes) > VOTERS, F.slice(F.array_sort(hashes), 1, VOTERS)).otherwise(hashes)
 
     def vote(sums: Column, h: Column) -> Column:
-        return F.struct(*[(sums[f"b{k}"] + F.shiftright(h, k).bitwiseAND(F.lit(LANES))).alias(f"b{k}") for k in range(8)],
-                        (sums["n"] + 1).alias("n"))
+        return F.struct(*[(sums[f"b{k}"] + F.shiftright(h, k).bitwiseAND(F.lit(LANES))).alias(f"b{k}") for k in range(8)])
 
     def majority(sums: Column) -> Column:
-        lift = (63 - F.floor(sums["n"] / 2)) * LANES  # a lane with more than half the votes reaches 64
+        lift = (63 - F.floor(F.size(votes) / 2)) * LANES  # a lane with more than half the votes reaches 64
         bits = [F.shiftleft(F.shiftright(sums[f"b{k}"] + lift, 6).bitwiseAND(F.lit(LANES)), k) for k in range(8)]
         return reduce(Column.bitwiseOR, bits)
 
-    zero = F.struct(*[F.lit(0).cast("long").alias(f"b{k}") for k in range(8)], F.lit(0).cast("long").alias("n"))
+    zero = F.struct(*[F.lit(0).cast("long").alias(f"b{k}") for k in range(8)])
     return F.aggregate(votes, zero, vote, majority)
 
 
@@ -109,7 +108,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     places = stored(distinct.join(wanted, "line").select("line", "place.*"))
     plain_texts = stored(
-        join_few(texts, places, "doc_id").select("line", normalise(F.get(F.split("text", "\n"), F.col("line_no"))).alias("plain")).distinct()
+        join_few(texts, places, "doc_id").select("line", normalise(F.get(F.split("text", "\n"), F.col("line_no"))).alias("plain"))
     )
     verified = (
         pairs.join(plain_texts.select(F.col("line").alias("a"), F.col("plain").alias("plain_a")), "a")
