@@ -43,7 +43,7 @@ def simhash(words: Column) -> Column:
         return F.struct(*[(sums[f"b{k}"] + F.shiftright(h, k).bitwiseAND(F.lit(LANES))).alias(f"b{k}") for k in range(8)])
 
     def majority(sums: Column) -> Column:
-        lift = (63 - F.floor(F.size(votes) / 2)) * LANES  # a lane with more than half the votes reaches 64
+        lift = (63 - F.floor(F.least(F.size(words), F.lit(VOTERS)) / 2)) * LANES  # a lane with more than half the votes reaches 64
         bits = [F.shiftleft(F.shiftright(sums[f"b{k}"] + lift, 6).bitwiseAND(F.lit(LANES)), k) for k in range(8)]
         return reduce(Column.bitwiseOR, bits)
 
@@ -135,7 +135,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"))
     lines = F.split(F.col("row")[text], "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-    cleaned = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+    # Bound to a variable, the text is split once and not again for every line.
+    joined = F.transform(F.array(lines), lambda own: F.array_join(F.transform(stay, lambda i: F.get(own, i)), "\n"))[0]
+    cleaned = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(joined)
     found = join_few(rows, gone, "doc_id", "left")
     columns = [cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
     return found.select(*columns, *([F.coalesce(F.size("gone"), F.lit(0)).alias(removed)] if removed else []))
