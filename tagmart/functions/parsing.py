@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # ISO 8601: a date, or a date-time with optional fraction and optional Z or +-hh:mm offset.
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # A decimal number with optional sign, fraction and exponent, surrounded by optional white space.

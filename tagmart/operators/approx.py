@@ -1,49 +1,28 @@
 """Approximate aggregates: distinct counts, heavy hitters and quantiles in bounded memory.
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its Greenwald-Khanna summaries
-(``percentile_approx``). Heavy hitters use Misra-Gries summaries: each task keeps at most ``k`` counters over its
-rows, and summing the per-task summaries undercounts any item by at most ``N / (k + 1)`` overall, so memory per task
-is fixed while the error bound holds for the whole table.
+(``percentile_approx``). Heavy hitters use its frequency sketch (``approx_top_k``), which tracks a fixed number of
+values per task and returns ``n`` of them however many tie.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(items: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary of ``column`` with at most ``k`` counters, as (item, count) rows."""
-    counters: dict[str, int] = {}
-
-    def prune(counts: dict[str, int]) -> dict[str, int]:
-        # Subtract the (k+1)-th largest count from every counter and keep the positive ones; each cut removes at
-        # least (k+1) times its size from the total, so all cuts together stay below N / (k + 1).
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {key: c - cut for key, c in counts.items() if c > cut}
-
-    for batch in items:
-        for item, n in batch[column].value_counts(sort=False).items():
-            counters[item] = counters.get(item, 0) + int(n)
-        if len(counters) > 2 * k:
-            counters = prune(counters)
-    if len(counters) > k:
-        counters = prune(counters)
-    yield pd.DataFrame({"item": list(counters), "count": list(counters.values())}, columns=["item", "count"])
+#: Values a frequency sketch tracks at least; without more distinct values than that, counts are exact.
+TRACKED = 10_000
 
 
 def heavy_hitters(df: DataFrame, column: str, n: int, error: float = 0.0005) -> DataFrame:
-    """The ``n`` most frequent values of ``column`` with estimated counts, each low by at most ``error * N``."""
-    k = math.ceil(1 / error)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        lambda it: misra_gries(it, column, k), "item string, count long"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimated_count"))
-    return merged.orderBy(F.desc("estimated_count"), F.asc("item")).limit(n)
+    """The ``n`` most frequent non-null values of ``column`` (``item``) with their ``estimated_count``, off by at most
+    ``error`` times the rows."""
+    tracked = max(n, TRACKED, math.ceil(4 / error))
+    top = df.where(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {n}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select("t.item", F.col("t.count").alias("estimated_count"))
 
 
 def approx_distinct(col: str, rsd: float = 0.01):

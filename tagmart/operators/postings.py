@@ -30,7 +30,7 @@ def _field_is_null(name: str):
 
 
 def _hash_inputs(df: DataFrame) -> list[Column]:
-    """The row's columns followed by flags marking every null, down to array elements and their struct fields."""
+    """The row's columns followed by every array's length and flags marking every null, down to array elements."""
     values: list[Column] = []
     flags: list[Column] = []
     for f in df.schema.fields:
@@ -38,6 +38,7 @@ def _hash_inputs(df: DataFrame) -> list[Column]:
         values.append(c)
         flags.append(c.isNull())
         if isinstance(f.dataType, T.ArrayType):
+            flags.append(F.size(c))
             flags.append(F.transform(c, lambda x: x.isNull()))
             elem = f.dataType.elementType
             if isinstance(elem, T.StructType):

@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_DIR = re.compile(r"^v=(\d{6})(?:_(.*))?$")
+VERSION_DIR = re.compile(r"^v=(\d{6,})(?:_(.*))?$")
 SUCCESS_MARKER = "_SUCCESS"
 
 
