@@ -128,6 +128,8 @@ def decode_ids(ids: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Colum
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(model, pattern)
         for lists in batches:
-            yield pa.array([None if x is None else coder.decode(x) for x in lists.to_pylist()], pa.binary())
+            flat, edges = lists.values.to_numpy(), lists.offsets.to_numpy()  # only one text's ids become Python objects
+            rows = zip(lists.is_valid().to_pylist(), edges, edges[1:])
+            yield pa.array([coder.decode(flat[a:b].tolist()) if known else None for known, a, b in rows], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
