@@ -22,9 +22,9 @@ from tagmart.llm.work import join_few, stored
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 5
+BLOCKS = 6
 #: Fingerprints further apart are not worth an edit distance: lines that share only their common words are.
-FAR_BITS = 6
+FAR_BITS = 10
 #: Votes are counted in eight 7-bit lanes per number, so a line votes with its words of the lowest hashes.
 VOTERS = 126
 LANES = 0x0101010101010101
@@ -34,21 +34,22 @@ def normalise(line: Column) -> Column:
     return F.trim(F.lower(line))
 
 
-def simhash(words: Column) -> Column:
-    """The 64-bit majority over the hashes of a line's words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    votes = F.when(F.size(hashes) > VOTERS, F.slice(F.array_sort(hashes), 1, VOTERS)).otherwise(hashes)
+def with_simhash(lines: DataFrame, words: str) -> DataFrame:
+    """``lines`` with ``print``, the 64-bit majority over the hashes of a line's different words, instead of ``words``.
 
-    def vote(sums: Column, h: Column) -> Column:
-        return F.struct(*[(sums[f"b{k}"] + F.shiftright(h, k).bitwiseAND(F.lit(LANES))).alias(f"b{k}") for k in range(8)])
-
-    def majority(sums: Column) -> Column:
-        lift = (63 - F.floor(F.least(F.size(words), F.lit(VOTERS)) / 2)) * LANES  # a lane with more than half the votes reaches 64
-        bits = [F.shiftleft(F.shiftright(sums[f"b{k}"] + lift, 6).bitwiseAND(F.lit(LANES)), k) for k in range(8)]
-        return reduce(Column.bitwiseOR, bits)
-
-    zero = F.struct(*[F.lit(0).cast("long").alias(f"b{k}") for k in range(8)])
-    return F.aggregate(votes, zero, vote, majority)
+    A word votes once however often it occurs, so table rules and articles don't outvote what sets a line apart. The
+    votes are summed as rows, which Spark compiles; a line's words lie in one task, so it is shuffled as one row.
+    """
+    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    voters = F.when(F.size(hashes) > VOTERS, F.slice(F.array_sort(hashes), 1, VOTERS)).otherwise(hashes)
+    own = [c for c in lines.columns if c != words]
+    votes = lines.select(F.monotonically_increasing_id().alias("_row"), *own, voters.alias("_voters")).select("_row", *own, F.explode("_voters").alias("_vote"))
+    sums = votes.groupBy("_row", *own).agg(
+        F.count("*").alias("_n"), *[F.sum(F.shiftright("_vote", k).bitwiseAND(F.lit(LANES))).alias(f"_b{k}") for k in range(8)]
+    )
+    lift = (63 - F.floor(F.col("_n") / 2)) * LANES  # a lane with more than half the votes reaches 64
+    bits = [F.shiftleft(F.shiftright(F.col(f"_b{k}") + lift, 6).bitwiseAND(F.lit(LANES)), k) for k in range(8)]
+    return sums.select(*own, reduce(Column.bitwiseOR, bits).alias("print"))
 
 
 def _block_masks() -> list[int]:
@@ -82,9 +83,10 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
 
 
 def _similar(a: str, b: str) -> Column:
-    longest = f"greatest(length({a}), length({b}))"
-    budget = f"cast(floor({longest} * {1 - SIMILARITY:.6f}) AS int)"
-    return F.expr(f"abs(length({a}) - length({b})) <= {budget} AND levenshtein({a}, {b}, {budget}) >= 0")
+    """Whether two lines have the wanted edit similarity; most that do need few edits, so a narrow band is tried first."""
+    budget = f"cast(floor(greatest(length({a}), length({b})) * {1 - SIMILARITY:.6f}) AS int)"
+    within = [f"levenshtein({a}, {b}, cast({budget} / {part} AS int)) >= 0" for part in (8, 3, 1)]
+    return F.expr(f"abs(length({a}) - length({b})) <= {budget} AND ({' OR '.join(within)})")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,8 +100,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("doc_id", "line_no", normalise(F.col("raw")).alias("plain"))
         .withColumn("words", F.split("plain", " ")).where(F.size("words") >= MIN_WORDS)
     )
-    seen = stored(plain.select("doc_id", "line_no", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"),
-                               simhash(F.col("words")).alias("print")))
+    hashed = plain.select("doc_id", "line_no", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"), "words")
+    seen = stored(with_simhash(hashed, "words"))
     distinct = stored(
         seen.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("print").alias("print"))
     )
