@@ -26,6 +26,15 @@ def tagged_postings(spark: SparkSession, root: str, columns: list[str]) -> DataF
     return with_tags(distinct_postings(read_table(spark, root, "job_postings"), cols))
 
 
+def posting_tag_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Postings with their ``tags``, repeated rows included, for results that count distinct ids or tags.
+
+    Only ``columns`` and ``technology_slugs`` are read, where telling distinct postings apart needs every column.
+    """
+    cols = list(dict.fromkeys([*columns, "technology_slugs"]))
+    return with_tags(read_table(spark, root, "job_postings").select(*cols))
+
+
 def profile(spark: SparkSession, root: str, profile_id: int | None):
     return A.profile_skills(read_table(spark, root, "skill_profiles"), profile_id)
 
@@ -157,7 +166,7 @@ def job_profile_matches_clean(spark: SparkSession, root: str, profile_id: int |
 
 def skill_gaps(spark: SparkSession, root: str, profile_id: int | None = None) -> DataFrame:
     """Per skill the profile lacks, the distinct non-null posting ids asking for it."""
-    return A.tag_gaps(tagged_postings(spark, root, ["id"]), profile(spark, root, profile_id))
+    return A.tag_gaps(posting_tag_rows(spark, root, ["id"]), profile(spark, root, profile_id))
 
 
 SKILL_GAPS_SQL = f"""
@@ -183,12 +192,12 @@ SELECT count(*)::BIGINT AS total_jobs FROM (SELECT DISTINCT id FROM postings WHE
 
 def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Within the data engineer cohort, ids whose tag set holds each pair of tags (blank tag included)."""
-    return A.tag_cooccurrence(A.cohort(tagged_postings(spark, root, ["id", "job_title"])))
+    return A.tag_cooccurrence(A.cohort(posting_tag_rows(spark, root, ["id", "job_title"])))
 
 
 def skill_cooccurrence_clean(spark: SparkSession, root: str) -> DataFrame:
     """Co-occurrence in the data engineer cohort with blank tags removed."""
-    return A.tag_cooccurrence(A.cohort(tagged_postings(spark, root, ["id", "job_title"])), clean=True)
+    return A.tag_cooccurrence(A.cohort(posting_tag_rows(spark, root, ["id", "job_title"])), clean=True)
 
 
 def _cooccurrence_sql(blank_filter: str) -> str:
@@ -208,7 +217,7 @@ SKILL_COOCCURRENCE_CLEAN_SQL = _cooccurrence_sql("AND a.tag <> '' AND b.tag <> '
 def skill_recommendations(spark: SparkSession, root: str, profile_id: int | None = None) -> DataFrame:
     """Skills the profile lacks, with all postings asking for them as a percentage of the data engineer cohort size
     (so values can pass 100)."""
-    postings = tagged_postings(spark, root, ["id", "job_title"])
+    postings = posting_tag_rows(spark, root, ["id", "job_title"])
     total = A.distinct_id_count(A.cohort(postings)).scalar()
     return A.tag_recommendations(A.tag_gaps(postings, profile(spark, root, profile_id)), total)
 
@@ -230,7 +239,7 @@ FROM gaps
 
 def skill_recommendations_within_cohort(spark: SparkSession, root: str, profile_id: int | None = None) -> DataFrame:
     """Skills the profile lacks, as a share of data engineer postings, counting both sides within the cohort."""
-    postings = tagged_postings(spark, root, ["id", "job_title"])
+    postings = posting_tag_rows(spark, root, ["id", "job_title"])
     return A.within_cohort_recommendations(postings, profile(spark, root, profile_id))
 
 
@@ -252,7 +261,7 @@ FROM gaps
 
 def next_skills_for_profile(spark: SparkSession, root: str, profile_id: int | None = None) -> DataFrame:
     """Skills to add to a profile: ids of postings asking for the skill alongside at least one profile skill."""
-    return A.tags_with_profile_skill(tagged_postings(spark, root, ["id"]), profile(spark, root, profile_id))
+    return A.tags_with_profile_skill(posting_tag_rows(spark, root, ["id"]), profile(spark, root, profile_id))
 
 
 NEXT_SKILLS_FOR_PROFILE_SQL = f"""
@@ -268,7 +277,7 @@ GROUP BY skill
 
 def skill_pair_association(spark: SparkSession, root: str) -> DataFrame:
     """Co-occurring pairs in the data engineer cohort scored by lift over independent occurrence."""
-    return A.pair_lift(A.cohort(tagged_postings(spark, root, ["id", "job_title"])))
+    return A.pair_lift(A.cohort(posting_tag_rows(spark, root, ["id", "job_title"])))
 
 
 SKILL_PAIR_ASSOCIATION_SQL = f"""

@@ -9,7 +9,7 @@ from tagmart.functions.parsing import is_finite, parse_decimal
 from tagmart.operators import approx as X
 from tagmart.operators.analytics import tag_occurrences
 from tagmart.operators.postings import distinct_postings
-from tagmart.plans.analytics_jobs import tagged_postings
+from tagmart.plans.analytics_jobs import posting_tag_rows, tagged_postings
 from tagmart.sources.tables import read_table
 
 TOP_SKILLS = 20
@@ -17,7 +17,7 @@ TOP_SKILLS = 20
 
 def approx_unique_skills(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct non-blank skill tags, without an exact distinct count."""
-    tags = tag_occurrences(tagged_postings(spark, root, ["id"]))
+    tags = tag_occurrences(posting_tag_rows(spark, root, ["id"]))
     return tags.agg(X.approx_distinct("technology").cast("double").alias("estimated_unique_skills"))
 
 
@@ -41,5 +41,5 @@ def approx_salary_quantiles_by_country(spark: SparkSession, root: str) -> DataFr
 
 def approx_distinct_companies_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country (null a group), the estimated number of distinct non-null companies."""
-    postings = distinct_postings(read_table(spark, root, "job_postings"), ["country", "company"])
+    postings = read_table(spark, root, "job_postings").select("country", "company")
     return postings.groupBy("country").agg(X.approx_distinct("company").cast("double").alias("estimated_companies"))

@@ -163,7 +163,7 @@ def search_terms(searches: DataFrame) -> DataFrame:
 
 def cohort_sizes_per_search(spark: SparkSession, root: str) -> DataFrame:
     """For each search and title term, the distinct ids (null as one) of postings whose title contains the term."""
-    postings = _postings(spark, root, ["id", "job_title"]).filter(F.col("job_title").isNotNull())
+    postings = read_table(spark, root, "job_postings").select("id", "job_title").filter(F.col("job_title").isNotNull())
     terms = search_terms(read_table(spark, root, "searches"))
     lowered = terms.select(F.lower("term").alias("needle")).distinct()
     n_needles = lowered.count()

@@ -10,7 +10,7 @@ from tagmart.operators import profiles as P
 from tagmart.operators import recommend as R
 from tagmart.functions.tags import clean_profile
 from tagmart.operators.postings import distinct_postings, with_tags
-from tagmart.plans.analytics_jobs import POSTINGS_SQL, tagged_postings
+from tagmart.plans.analytics_jobs import POSTINGS_SQL, posting_tag_rows
 from tagmart.sources.tables import read_table
 
 TOP_N = 10
@@ -28,7 +28,7 @@ def all_profiles_best_matches(spark: SparkSession, root: str, n: int = TOP_N) ->
 
 def all_profiles_skill_gaps(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
     """For every skill profile, the ten missing skills most often asked for."""
-    all_tags = A.tag_gaps(tagged_postings(spark, root, ["id"]), F.array().cast("array<string>"))
+    all_tags = A.tag_gaps(posting_tag_rows(spark, root, ["id"]), F.array().cast("array<string>"))
     return P.gaps_per_profile(all_tags, read_table(spark, root, "skill_profiles"), n)
 
 
@@ -39,7 +39,7 @@ def profile_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def learned_skill_recommender(spark: SparkSession, root: str, profile_id: int | None = None, k: int = TOP_N) -> DataFrame:
     """Skills to learn next for a profile, ranked by how strongly postings tie them to the profile's skills."""
-    postings = tagged_postings(spark, root, ["id"])
+    postings = posting_tag_rows(spark, root, ["id"])
     model = R.train(postings)
     profiles = read_table(spark, root, "skill_profiles")
     chosen = profiles.agg(F.min("profile_id")).scalar() if profile_id is None else F.lit(profile_id)

@@ -70,3 +70,8 @@ def test_silver_dedup_shuffles_no_whole_rows(spark, sf001):
     text = plan(rows)
     exchanges = [line for line in text.split("\n") if "Exchange" in line and "Broadcast" not in line]
     assert all("description" not in line for line in exchanges)
+
+
+@pytest.mark.parametrize("job", [J.skill_gaps, J.skill_cooccurrence, J.next_skills_for_profile, M.cohort_sizes_per_search])
+def test_counts_of_distinct_ids_leave_descriptions_unread(spark, sf001, job):
+    assert "description" not in plan(job(spark, sf001))
