@@ -1,90 +1,97 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised (lower case, trimmed) and equal ones collapse to one. Each distinct line gets a SimHash of its words.
-Two fingerprints that differ in at most ``BLOCKS - 2`` bits agree in two of ``BLOCKS`` blocks, so fingerprints meet under
-every pair of blocks. Sorted there, each is paired with the one before it and with the first of the run, which keeps a
-thousand variants of one line at two pairs each. Pairs count as links once their edit similarity is verified, and of
-every connected group only the first occurrence (by document, then line) stays.
+Lines are normalised (lower case, trimmed) and equal ones collapse to one. Each distinct line is filed under the lowest
+hashes of its word sequences: four of its words in a row, or four of five. Lines that differ in a fifth of
+their words nearly always share such a hash. Of the lines under one hash, all are compared with the first. After that, lines not
+connected to the first are compared with every line there that is not connected to them. So any two similar lines that
+share a hash end up connected, and a thousand variants of one line take a thousand comparisons and not half a million.
+A comparison is an edit distance. Of every connected group only the first occurrence (by document, then line) stays.
 
 Lines of fewer than ``MIN_WORDS`` words are never removed. Built from DataFrame functions only.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagmart.llm.components import connected_components
-from tagmart.llm.work import join_few, stored
+from tagmart.llm.work import join_few, stored, stored_compressed
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 5
-#: Fingerprints further apart are not worth an edit distance: lines that share only their common words are.
-FAR_BITS = 6
-#: Votes are counted in eight 7-bit lanes per number, so a line votes with its words of the lowest hashes.
-VOTERS = 126
-LANES = 0x0101010101010101
+#: Keys of a line of up to ``LONG`` words and of a longer one; lines of 12 words or fewer keep every hash.
+KEYS, LONG_KEYS = 32, 16
+#: Which words of five in a row are hashed together. Long lines have enough whole sequences without the gapped ones.
+WHOLE, GAPPED = (0, 1, 2, 3), ((0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+LONG = 24
 
 
 def normalise(line: Column) -> Column:
     return F.trim(F.lower(line))
 
 
-def simhash(words: Column) -> Column:
-    """The 64-bit majority over the hashes of a line's words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    votes = F.when(F.size(hashes) > VOTERS, F.slice(F.array_sort(hashes), 1, VOTERS)).otherwise(hashes)
+def line_keys(words: Column) -> Column:
+    """The lowest hashes of the word sequences in a line of at least ``MIN_WORDS`` words."""
 
-    def vote(sums: Column, h: Column) -> Column:
-        return F.struct(*[(sums[f"b{k}"] + F.shiftright(h, k).bitwiseAND(F.lit(LANES))).alias(f"b{k}") for k in range(8)])
+    def sequences(own: Column, offsets: tuple[int, ...]) -> Column:
+        starts = F.sequence(F.lit(0), F.size(own) - 1 - offsets[-1])
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(own, i + k) for k in offsets]))
 
-    def majority(sums: Column) -> Column:
-        lift = (63 - F.floor(F.least(F.size(words), F.lit(VOTERS)) / 2)) * LANES  # a lane with more than half the votes reaches 64
-        bits = [F.shiftleft(F.shiftright(sums[f"b{k}"] + lift, 6).bitwiseAND(F.lit(LANES)), k) for k in range(8)]
-        return reduce(Column.bitwiseOR, bits)
+    whole = sequences(words, WHOLE)
+    every = F.when(F.size(words) > LONG, whole).otherwise(F.concat(whole, *[sequences(words, g) for g in GAPPED]))
+    return F.slice(F.sort_array(F.array_distinct(every)), F.lit(1), F.when(F.size(words) > LONG, LONG_KEYS).otherwise(KEYS))
 
-    zero = F.struct(*[F.lit(0).cast("long").alias(f"b{k}") for k in range(8)])
-    return F.aggregate(votes, zero, vote, majority)
 
+def shared_keys(lines: DataFrame) -> DataFrame:
+    """``key``, ``line``, ``size`` and the key's first line (``lead``, ``lead_size``) for keys of more than one line."""
+    run = Window.partitionBy("key").orderBy("line")
+    return (
+        lines.select(F.explode("keys").alias("key"), "line", "size")
+        .select("*", F.first("line").over(run).alias("lead"), F.first("size").over(run).alias("lead_size"), F.lead("line").over(run).alias("next"))
+        .where("line != lead OR next IS NOT NULL").drop("next")
+    )
 
-def _block_masks() -> list[int]:
-    """Every pair of the fingerprint's blocks as a signed 64-bit mask."""
-    edges = [64 * b // BLOCKS for b in range(BLOCKS + 1)]
-    blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    return [m - (1 << 64) if m >> 63 else m for m in (a | b for a, b in combinations(blocks, 2))]
 
+def _near_size(a: str, b: str) -> Column:
+    """Whether lines of these lengths can be similar at all."""
+    return F.expr(f"abs({a} - {b}) <= {_budget(a, b)}")
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``line`` ids worth an edit distance, from distinct lines with their ``print``.
 
-    Lines with the same fingerprint are paired with the first of them, which also stands for them in other pairs.
-    """
-    heads = stored(lines.groupBy("print").agg(F.min("line").alias("head"), F.count("*").alias("n")))
-    same = lines.join(heads.where("n > 1").drop("n"), "print").select(F.col("line").alias("a"), F.col("head").alias("b"))
-    entries = heads.select("print", F.explode(F.lit(_block_masks())).alias("mask")).select(
-        "print", F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask"))).alias("key")
+def unconnected_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a key and are not connected by ``links``, but for those with the key's first line."""
+    roots = stored(connected_components(links))
+    named = (
+        shared.join(roots.select(F.col("node").alias("line"), "root"), "line", "left")
+        .join(roots.select(F.col("node").alias("lead"), F.col("root").alias("lead_root")), "lead", "left")
+        .select("key", "line", "size", F.coalesce("root", "line").alias("root"), F.coalesce("lead_root", "lead").alias("lead_root"), "lead")
+        .where("line != lead")
     )
-    run = Window.partitionBy("key").orderBy("print")
-    met = entries.select("print", F.lag("print").over(run).alias("last"), F.first("print").over(run).alias("first")).where("last IS NOT NULL")
-    pairs = met.select("print", F.explode(F.array("last", "first")).alias("other")).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= FAR_BITS
+    rest = named.where("root != lead_root").select("key", F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+    return named.join(rest, "key").where((F.col("root") != F.col("other_root")) & _near_size("size", "other_size")).select(
+        F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")
     ).distinct()
-    named = heads.select("print", "head")
-    close = (
-        pairs.join(named.withColumnRenamed("head", "a"), "print")
-        .join(named.select(F.col("print").alias("other"), F.col("head").alias("b")), "other").select("a", "b")
-    )
-    return same.unionByName(close).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _budget(a: str, b: str) -> str:
+    """The edits allowed between lines of these lengths."""
+    return f"cast(floor(greatest({a}, {b}) * {1 - SIMILARITY:.6f}) AS int)"
 
 
 def _similar(a: str, b: str) -> Column:
-    longest = f"greatest(length({a}), length({b}))"
-    budget = f"cast(floor({longest} * {1 - SIMILARITY:.6f}) AS int)"
-    return F.expr(f"abs(length({a}) - length({b})) <= {budget} AND levenshtein({a}, {b}, {budget}) >= 0")
+    return _near_size(f"length({a})", f"length({b})") & F.expr(f"levenshtein({a}, {b}, {_budget(f'length({a})', f'length({b})')}) >= 0")
+
+
+def similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose lines, read from ``texts`` at their ``place``, are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    places = stored(distinct.join(wanted, "line").select("line", "place.*"))
+    plain = stored(join_few(texts, places, "doc_id").select("line", normalise(F.get(F.split("text", "\n"), F.col("line_no"))).alias("plain")))
+    return stored(
+        pairs.join(plain.select(F.col("line").alias("a"), F.col("plain").alias("plain_a")), "a")
+        .join(plain.select(F.col("line").alias("b"), F.col("plain").alias("plain_b")), "b")
+        .where(_similar("plain_a", "plain_b")).select("a", "b").distinct()
+    )
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,24 +105,18 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("doc_id", "line_no", normalise(F.col("raw")).alias("plain"))
         .withColumn("words", F.split("plain", " ")).where(F.size("words") >= MIN_WORDS)
     )
-    seen = stored(plain.select("doc_id", "line_no", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"),
-                               simhash(F.col("words")).alias("print")))
-    distinct = stored(
-        seen.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("print").alias("print"))
-    )
-    pairs = stored(candidate_pairs(distinct))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    places = stored(distinct.join(wanted, "line").select("line", "place.*"))
-    plain_texts = stored(
-        join_few(texts, places, "doc_id").select("line", normalise(F.get(F.split("text", "\n"), F.col("line_no"))).alias("plain"))
-    )
-    verified = (
-        pairs.join(plain_texts.select(F.col("line").alias("a"), F.col("plain").alias("plain_a")), "a")
-        .join(plain_texts.select(F.col("line").alias("b"), F.col("plain").alias("plain_b")), "b")
-        .where(_similar("plain_a", "plain_b"))
+    seen = stored_compressed(
+        plain.select("doc_id", "line_no", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"),
+                     F.length("plain").alias("size"), line_keys(F.col("words")).alias("keys")), "lines"
     )
-    groups = connected_components(verified.select("a", "b"))
+    distinct = stored(seen.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("place")))
+    firsts = seen.join(distinct.select("line", "check", "place.*"), ["line", "check", "doc_id", "line_no"])
+    shared = stored_compressed(shared_keys(firsts), "shared-keys")
+
+    first = shared.where((F.col("line") != F.col("lead")) & _near_size("size", "lead_size"))
+    links = similar_pairs(stored(first.select(F.col("lead").alias("a"), F.col("line").alias("b")).distinct()), distinct, texts)
+    more = similar_pairs(stored(unconnected_pairs(shared, links)), distinct, texts)
+    groups = connected_components(links.unionByName(more))
     fuzzy = (
         distinct.join(groups, F.col("line") == F.col("node")).select("line", "check", "place", "root")
         .withColumn("keep", F.min("place").over(Window.partitionBy("root"))).select("line", "check", "keep")
