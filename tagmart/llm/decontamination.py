@@ -5,7 +5,8 @@ lie on neighbouring diagonals, a diagonal being position in the text minus posit
 that text and passages share are counted in overlapping bands of diagonals, bands that reach the bound are retained, and
 an alignment restricted to the band decides. Both sides are compared in lower case with white space as one space.
 
-Items longer than ``PIECE`` bytes are searched piece by piece, so a document that quotes part of one is found too.
+Items longer than ``PIECE`` bytes are also searched piece by piece, so a document that quotes part of one is found too: any
+verbatim quote of ``PIECE + STEP`` bytes holds a whole piece.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 Q = 8
 EDIT_SHARE = 0.1
-PIECE, STEP = 200, 100
+PIECE, STEP = 100, 50
+#: Items up to this long are searched whole as well, as their edits may gather where pieces overlap.
+LONGEST = 2 * PIECE
 #: Shorter items say too little to be evidence of a leak.
 MIN_BYTES = 24
 #: Benchmark text indexed at a time; a larger benchmark takes several passes over the documents.
@@ -36,9 +39,13 @@ def normalise(text: str) -> bytes:
 
 
 def cut(item: bytes) -> list[bytes]:
-    """Overlapping pieces that cover an item, none shorter than the item or ``PIECE``."""
-    last = max(0, len(item) - PIECE)
-    return [item[s : s + PIECE] for s in [*range(0, last, STEP), last]]
+    """Overlapping pieces that cover an item, and the item itself if it is short.
+
+    Any ``LONGEST`` bytes from a multiple of ``PIECE`` on, and the last ones, are two pieces, one of which has at most half the edits.
+    """
+    last = len(item) - PIECE
+    pieces = [item[s : s + PIECE] for s in sorted({*range(0, last, STEP), max(0, last - PIECE), last})] if last > 0 else []
+    return [item, *pieces] if len(item) <= LONGEST else pieces
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -98,7 +105,7 @@ class Index:
             return []
         entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
         piece = self.piece[entry]
-        band = (np.repeat(at, times) - self.offset[entry] + PIECE) // self.band[piece]
+        band = (np.repeat(at, times) - self.offset[entry] + LONGEST) // self.band[piece]
         key = piece * (1 << 32) + band
         order = np.argsort(key)
         offset = self.offset[entry][order]
@@ -111,7 +118,7 @@ class Index:
         for k in np.flatnonzero(end - start >= self.least[piece]):
             p, edits = int(piece[k]), int(self.edits[piece[k]])
             if len(set(offset[start[k] : end[k]].tolist())) >= self.least[p]:
-                first = int(band[k] * self.band[p]) - PIECE - edits
+                first = int(band[k] * self.band[p]) - LONGEST - edits
                 cost, stop = align(self.pieces[p], text, first, 2 * int(self.band[p]) + 2 * edits)
                 if cost <= edits:
                     found.append((p, cost, stop))
