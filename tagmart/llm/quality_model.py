@@ -30,14 +30,18 @@ EPOCHS = 5
 RATE = 0.5
 #: Distinct words whose sums a worker remembers before it starts afresh.
 MEMORY = 500_000
+#: Bytes of a word whose n-grams are held at a time; without spaces, a whole text is one word.
+STRETCH = 1 << 14
 #: Buckets of the two kinds of repetition.
 STUTTER, REPEAT = (crc32(name) % BUCKETS for name in (b"\0stutter", b"\0repeat"))
 
 
-def word_buckets(word: bytes) -> list[int]:
-    """The hash buckets of a word: its spelling and its character n-grams with the word's edges marked."""
-    edged = b"<%b>" % word[:64]
-    return [crc32(word) % BUCKETS, *(crc32(edged[i : i + n]) % BUCKETS for n in SIZES for i in range(len(edged) - n + 1))]
+def word_buckets(word: bytes) -> Iterator[list[int]]:
+    """The hash buckets of a word, in lists of bounded length: its spelling and its character n-grams with the word's edges marked."""
+    edged = b"<%b>" % word
+    yield [crc32(word) % BUCKETS]
+    for start in range(0, len(edged), STRETCH):
+        yield [crc32(edged[i : i + n]) % BUCKETS for n in SIZES for i in range(start, min(start + STRETCH, len(edged) - n + 1))]
 
 
 def repetition(words: list[bytes]) -> dict[int, int]:
@@ -49,8 +53,9 @@ def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     words = text.encode().split()
     counts: Counter[int] = Counter(repetition(words))
     for word, n in Counter(words).items():
-        for bucket in word_buckets(word):
-            counts[bucket] += n
+        for buckets in word_buckets(word):
+            for bucket in buckets:
+                counts[bucket] += n
     weights = np.array(list(counts.values()), np.float32)
     return np.array(list(counts)), weights / max(1, weights.sum())
 
@@ -100,8 +105,7 @@ class Scorer:
         if len(known) > MEMORY:
             known.clear()
         for word in set(words).difference(known):
-            buckets = word_buckets(word)
-            known[word] = complex(sum(map(self.weights.__getitem__, buckets)), len(buckets))
+            known[word] = sum(complex(sum(map(self.weights.__getitem__, buckets)), len(buckets)) for buckets in word_buckets(word))
         again = sum(complex(self.weights[bucket], 1) * n for bucket, n in repetition(words).items())
         total = sum(map(known.__getitem__, words), again)
         return float(1 / (1 + np.exp(-(self.bias + total.real / max(1, total.imag)))))
