@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, quality_model, quality_rules, shared_passages, sharding, toxicity
+from tagmart.llm import byte_bpe, decontamination, fill_in_middle, line_dedup, main_text, near_duplicates, quality_model, quality_rules, shared_passages, sharding, toxicity
 from tagmart.llm.labelled import held_out
 from tagmart.sources.tables import read_table
 
@@ -96,3 +96,24 @@ def rule_based_quality(spark: SparkSession, root: str, policy: str = "v1") -> Da
     base = quality_rules.passes("base")
     return ledger.select("doc_id", *measures, (~base).alias("base_failed"), (base & quality_rules.passes(policy)).alias("kept"),
                          F.col("ledger.failed").alias("failed_rules"))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it.
+
+    All draws come from the seed and the document's id, so a rerun cuts every text in the same places.
+    """
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    draws = [F.conv(F.substring(digest, 1 + 8 * k, 8), 16, 10).cast("long") for k in range(4)]
+    docs = read_table(spark, root, "documents").select("doc_id", "text", fill_in_middle.choose_form(F.col("text"), *draws[2:]).alias("form"),
+                                                       fill_in_middle.cut_units(F.col("text"), *draws[:2]).alias("cuts"))
+    made = docs.select("*", fill_in_middle.fill_in_middle(F.col("text"), F.col("cuts"), F.col("form")).alias("made"))
+    return made.select(
+        "doc_id",
+        F.col("cuts.n_units").alias("n"),
+        "form",
+        F.length("made.prefix").cast("long").alias("prefix_chars"),
+        F.length("made.middle").cast("long").alias("middle_chars"),
+        F.sha2(F.col("made.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore_text(F.col("made.output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
