@@ -11,11 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm import byte_bpe, decontamination, fill_in_middle, line_dedup, main_text, near_duplicates, quality_model, quality_rules, shared_passages, sharding, toxicity
+from tagmart.llm import byte_bpe, decontamination, fill_in_middle, line_dedup, main_text, near_duplicates, packing, quality_model, quality_rules, shared_passages, sharding, toxicity
 from tagmart.llm.labelled import held_out
 from tagmart.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The tokenizer that sequences are packed with, and the id that ends a document there.
+PACKED_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +35,7 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
     ``tokenizer_dir`` holds the vocabulary (default: the environment's ``TOKENIZER_DIR``). Null texts have no tokens.
     """
-    model = byte_bpe.build_model(byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)))
+    model = byte_bpe.build_model(byte_bpe.read_ranks(_tokenizer_file(VOCABULARY, tokenizer_dir)))
     ids = read_table(spark, root, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), model).alias("ids"))
     return ids.select(
         "doc_id",
@@ -117,3 +123,9 @@ def fill_in_middle_texts(spark: SparkSession, root: str, seed: int = 1) -> DataF
         F.sha2(F.col("made.output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restore_text(F.col("made.output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, root: str, capacity: int = packing.CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens, in pieces of at most ``capacity``, and their places in as few sequences as possible."""
+    with open(_tokenizer_file(PACKED_TOKENIZER, tokenizer_dir), encoding="utf-8") as file:
+        return packing.pack_documents(read_table(spark, root, "documents"), file.read(), END_OF_DOCUMENT, capacity)
