@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm import byte_bpe, decontamination, fill_in_middle, line_dedup, main_text, near_duplicates, packing, quality_model, quality_rules, shared_passages, sharding, toxicity
+from tagmart.llm import (byte_bpe, decontamination, fill_in_middle, line_dedup, main_text, near_duplicates, packing, quality_model,
+                         quality_rules, shared_passages, sharding, token_alignment, toxicity)
 from tagmart.llm.labelled import held_out
 from tagmart.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: The tokenizer that sequences are packed with, and the id that ends a document there.
 PACKED_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
@@ -129,3 +131,16 @@ def packed_sequences(spark: SparkSession, root: str, capacity: int = packing.CAP
     """Every document's tokens, in pieces of at most ``capacity``, and their places in as few sequences as possible."""
     with open(_tokenizer_file(PACKED_TOKENIZER, tokenizer_dir), encoding="utf-8") as file:
         return packing.pack_documents(read_table(spark, root, "documents"), file.read(), END_OF_DOCUMENT, capacity)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document, and how usual its pairs of tokens are.
+
+    ``groups_sha256`` is the digest of the aligned ids, empty where a text has none.
+    """
+    first, second = (_tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    with open(first, encoding="utf-8") as one, open(second, "rb") as two:
+        aligned = token_alignment.align_documents(
+            read_table(spark, root, "documents"), one.read(), two.read(), keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+        )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
