@@ -26,8 +26,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: One character per byte, none of them white space or otherwise special to sentencepiece.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 TO_CHARS = {b: c for b, c in enumerate(BYTE_CHARS)}
-#: Distinct words remembered by a worker before it starts afresh, and texts encoded together.
-MEMORY = 500_000
+#: Bytes of words and ids that a worker remembers before it starts afresh, what an entry takes besides its own
+#: characters and ids, and texts encoded together.
+MEMORY = 128 << 20
+ENTRY = 200
 GROUP = 64
 
 
@@ -63,7 +65,7 @@ class Coder:
     word's ids hold wherever it stands. Texts with other white space around a space are split as a whole.
     """
 
-    def __init__(self, model: bytes, pattern: str):
+    def __init__(self, model: bytes, pattern: str, memory: int = MEMORY):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size() - 1)]
         self.tokens = [bytes(ord(c) - 0x100 for c in name) for name in names]
@@ -71,6 +73,7 @@ class Coder:
         self.split = regex.compile(pattern).findall
         self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}
+        self.memory, self.held = memory, 0
 
     def encode_parts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers, pre-token by pre-token."""
@@ -78,20 +81,23 @@ class Coder:
         new = list({p for own in parts for p in own}.difference(self.parts))
         mapped = [p.encode().decode("latin-1").translate(TO_CHARS) for p in new]
         for part, name, ids in zip(new, mapped, self.pieces.encode(mapped, num_threads=1)):
-            self.parts[part] = self.whole.get(name) or array("i", ids).tobytes()
+            packed = self.parts[part] = self.whole.get(name) or array("i", ids).tobytes()
+            self.held += ENTRY + len(part) + len(packed)
         return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
         words = self.words
-        if len(words) > MEMORY:
+        if self.held > self.memory:
             words.clear()
             self.parts.clear()
+            self.held = 0
         split = [t.split(" ") for t in texts]
         new = list({w for own in split for w in own[1:]}.difference(words))
         usable = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         words.update(dict.fromkeys(new))
         words.update(zip(usable, self.encode_parts([f" {w}" for w in usable])))
+        self.held += sum(ENTRY + len(w) + len(words[w] or b"") for w in new)
         packed = []
         for text, own, first in zip(texts, split, self.encode_parts([own[0] for own in split])):
             rest = [words[w] for w in own[1:]]
