@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["job_postings", "api_responses", "searches", "skill_profiles"]
+TABLES = ["job_postings", "api_responses", "searches", "skill_profiles", "archived_postings"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
