@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tagmart.functions.parsing import parse_iso_timestamp, utc_date
 from tagmart.functions.tags import posting_tags
+from tagmart.operators.json_fields import field_inventory
 from tagmart.operators.records import latest_per_key, record_fingerprint
+from tagmart.schemas import RECORD_FIELDS
 from tagmart.sources.pages import HTTP_OK, as_date, page_records, page_state, pages_between, parse_pages
 from tagmart.sources.fetch import fetch_pages, raise_on_errors
 from tagmart.sources.landing import land_pages
@@ -180,6 +182,17 @@ def search_yield(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that fetched records carry, with its JSON types, how many records have it and since when.
+
+    A changed feed shows as a new path or type before it breaks a load. ``expected`` marks the fields that loads read.
+    """
+    pages = pages_table(spark, root).where(F.col("status") == HTTP_OK)
+    found = field_inventory(pages, F.col("body"), utc_date(F.col("fetched_at")))
+    first_name = F.regexp_extract("path", r"^(.*?)(\[\])*(\.|$)", 1)
+    return found.withColumn("expected", first_name.isin(RECORD_FIELDS))
+
+
 def daily_skill_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Per ingest date and skill tag, the distinct non-null record ids of that date carrying it."""
     records = all_records(pages_table(spark, root)).filter(F.col("id").isNotNull())

@@ -23,13 +23,10 @@ def table(root: str, name: str) -> list[dict]:
 
 
 def _text(v):
-    if v is None or isinstance(v, str):
-        return v
+    """The text of a value whose numbers were read as text; an object or array has none."""
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return repr(v)
-    return json.dumps(v, separators=(",", ":"))
+    return v if isinstance(v, str) else None
 
 
 def record(elem) -> dict:
@@ -53,7 +50,7 @@ def record(elem) -> dict:
 
 def parse_body(body: str):
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_int=str, parse_float=str)
     except (ValueError, TypeError):
         return False, None, None
     if not isinstance(doc, dict):

@@ -8,6 +8,8 @@ import pytest
 
 from tagmart.schemas import RECORD_FIELDS
 from tagmart.sources.pages import explode_records, page_state, parse_pages
+from tests import brute
+from tests.compare import normalised
 
 T0 = datetime(2026, 12, 4, 23, 59, 59, tzinfo=timezone.utc)
 
@@ -66,3 +68,26 @@ def test_records(parsed):
     odd = recs[(2, 1)]
     assert (odd["id"], odd["remote"], odd["technology_slugs"]) == ("b", None, None)
     assert recs[(2, 2)]["id"] is None
+
+
+def test_odd_bodies_match_a_strict_reader(spark):
+    # Made-up bodies: broken JSON, and values that Spark's reader would change.
+    good = [
+        '{"data":[{"id":95000.50,"company":-0,"url":1.0e400,"job_title":{"a":1},"country":["x"],"location":"{not an object","remote":1.5}]}',
+        '{"data":[{"id":"5.50, 6.70","salary_string":": 7.10","description":"say \\"{x}\\" \\\\","company":"\\u007bq","url":"\\\\"}, 3.10, null]}',
+        '{"data":[{"technology_slugs":["a",1.50,{"b":2.0},null],"sources":[{"provider":2.50},null,{"provider":{"x":1}}],"id":"' + "\u2063" + 'x"}]} \n',
+        '{"data":[{"id":12345678901234567890123.450,"description":"' + "long text, 1.5 and \\\\ " * 5_000 + '"}]}',
+        '{"data":{"a":1.50}}', '{"metadata":{"next_cursor":"c"}}',
+    ]
+    broken = ['{"data":[]} trailing', "{'data':[]}", '{"data":[]}{}', '{"data":[]},{"data":[]}', '{"data":[{"id":01}]}', '{"data":[{"id":NaN}]}', '{"data":["a\tb"]}', "5", "null", '{"data":[1.50}', "]", "[{}]"]
+    bodies = good + broken
+    rows = [(i, 1, 1, i, None, T0, 200, b) for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "response_id long, run_id long, search_id long, page_number int, request_cursor string, fetched_at timestamp, status int, body string")
+    parsed = parse_pages(pages)
+    readable = {r.response_id: (r.readable, r.record_count) for r in parsed.collect()}
+    for i, body in enumerate(bodies):
+        valid, data, _ = brute.parse_body(body) if "NaN" not in body else (False, None, None)
+        assert readable[i] == (valid, None if data is None else len(data)) and valid == (i < len(good)), body[:80]
+    for r in explode_records(parsed, ["response_id"]).collect():
+        want = brute.record(brute.parse_body(bodies[r.response_id])[1][r.position])
+        assert normalised([[r[f] for f in RECORD_FIELDS]]) == normalised([list(want.values())])
