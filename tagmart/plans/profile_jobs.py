@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tagmart.operators import analytics as A
 from tagmart.operators import profiles as P
 from tagmart.operators import recommend as R
-from tagmart.functions.tags import clean_profile
+from tagmart.operators import weighted_matches as W
+from tagmart.functions.tags import clean_profile, clean_tags, posting_tags
 from tagmart.operators.postings import distinct_postings, with_tags
 from tagmart.plans.analytics_jobs import POSTINGS_SQL, posting_tag_rows
-from tagmart.sources.tables import read_table
+from tagmart.sources.tables import read_table, stored
 
 TOP_N = 10
 
@@ -32,6 +33,22 @@ def all_profiles_skill_gaps(spark: SparkSession, root: str, n: int = TOP_N) -> D
     return P.gaps_per_profile(all_tags, read_table(spark, root, "skill_profiles"), n)
 
 
+def weighted_profile_matches(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
+    """For every skill profile, the ten postings that suit it best when rare skills weigh more than common ones.
+
+    A posting has the skills of all rows with its id.
+    """
+    rows = read_table(spark, root, "job_postings").where("id IS NOT NULL")
+    asked = stored(rows.select("id", F.explode(clean_tags(posting_tags(F.col("technology_slugs")))).alias("skill")).distinct())
+    weights = stored(W.weigh_skills(asked))
+    owned = read_table(spark, root, "skill_profiles").select("profile_id", F.explode(clean_profile(F.col("skills"))).alias("skill"))
+    profiles = W.weighted_profiles(owned, weights)
+    postings = stored(asked.join(weights, "skill").groupBy("id").agg(F.collect_list("skill").alias("asked"), F.sum("weight").alias("asked_weight")))
+    found = W.score_candidates(postings, stored(W.bounded_profiles(postings, profiles, n)))
+    best = P.top_per_group(found, "profile_id", [F.desc("score"), F.asc("id")], n)
+    return best.select("profile_id", "rank", F.col("id").alias("job_id"), "score")
+
+
 def profile_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """For every skill profile: its size, the postings it matches and its best match count."""
     return P.coverage_summary(_fingerprinted(spark, root), read_table(spark, root, "skill_profiles"))
