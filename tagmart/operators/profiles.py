@@ -1,10 +1,10 @@
 """Matching every skill profile against every posting at once.
 
 Each posting's distinct tags are joined to each profile's cleaned skills on the tag, so a posting meets only the
-profiles it shares a skill with; counting the join rows per (profile, posting) gives the match count. The profile
-side is a small dimension table; it is broadcast only after its exploded size is checked against a limit, and
-joined with a shuffle otherwise. Top-n lists per profile use ``row_number() <= n``, which Spark plans as a group
-limit on both sides of the shuffle, so no task gathers all candidates of one profile.
+profiles it shares a skill with. Both sides carry their whole list, so the overlap is counted inside the joined row, and
+the row for the first shared skill stands for the pair: nothing is shuffled to count. The profile side is broadcast only
+after its size in bytes is checked against a limit, and joined with a shuffle otherwise. Top-n lists per profile use
+``row_number() <= n``, which Spark plans as a group limit on both sides of the shuffle, so only each task's best leave it.
 """
 
 from __future__ import annotations
@@ -15,27 +15,29 @@ from pyspark.sql import functions as F
 from tagmart.functions.parsing import pct
 from tagmart.functions.tags import clean_profile
 
-# Largest number of (profile, skill) rows that is broadcast to every task.
-BROADCAST_PROFILE_ROWS = 1_000_000
+# Largest size of the profiles' skills, in bytes, that is broadcast to every task.
+BROADCAST_BYTES = 64 << 20
 
 
 def profile_skill_rows(profiles: DataFrame) -> DataFrame:
-    """One row per profile and cleaned skill."""
-    return profiles.select("profile_id", F.explode(clean_profile(F.col("skills"))).alias("tag"))
+    """One row per profile and cleaned skill (``tag``), with all of the profile's skills (``owned``)."""
+    return profiles.select("profile_id", clean_profile(F.col("skills")).alias("owned")).select("*", F.explode("owned").alias("tag"))
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_PROFILE_ROWS) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+def _maybe_broadcast(skills: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    size = skills.agg(F.sum(F.octet_length(F.concat_ws("", "owned")) + 16 * F.size("owned") + 64)).first()[0] or 0
+    return F.broadcast(skills) if size <= limit else skills
 
 
 def profile_matches(postings: DataFrame, profiles: DataFrame, key: list[str]) -> DataFrame:
     """Per (profile, posting) with at least one shared tag: ``match_count`` and the posting's ``key`` columns.
 
-    ``postings`` carries ``tags`` and the ``key`` columns that identify a posting row.
+    ``postings`` carries ``tags`` and the ``key`` columns.
     """
-    posting_tags = postings.select(*key, F.explode(F.array_distinct("tags")).alias("tag"))
-    skills = _maybe_broadcast(profile_skill_rows(profiles))
-    return posting_tags.join(skills, "tag").groupBy("profile_id", *key).agg(F.count(F.lit(1)).cast("int").alias("match_count"))
+    asked = postings.select(*key, F.array_distinct("tags").alias("asked"))
+    shared = F.array_intersect("asked", "owned")
+    met = asked.select("*", F.explode("asked").alias("tag")).join(_maybe_broadcast(profile_skill_rows(profiles)), "tag")
+    return met.where(F.get(shared, 0) == F.col("tag")).select("profile_id", *key, F.size(shared).cast("int").alias("match_count"))
 
 
 def top_per_group(df: DataFrame, group: str, order: list[Column], n: int, rank: str = "rank") -> DataFrame:

@@ -97,12 +97,21 @@ def day_records(pages: DataFrame, ingest_date: date | str) -> tuple[DataFrame, D
     return parsed, explode_records(parsed, LINEAGE)
 
 
+def stored_day(pages: DataFrame, ingest_date: date | str, store: VersionedTable) -> DataFrame:
+    """One ingest date's pages, parsed once and kept beside the store for all that reads them."""
+    parsed, _ = day_records(pages, ingest_date)
+    return materialised(parsed.drop("body"), store)
+
+
+def load_day(parsed: DataFrame, target: DataFrame, ingest_date: date | str, store: VersionedTable) -> BronzeLoad:
+    """Upsert the latest records of one date's parsed pages over ``target`` and commit the result as a new version."""
+    latest = materialised(latest_per_key(explode_records(parsed, LINEAGE)), store)
+    return _commit(store, upsert(target.select(*RECORD_FIELDS), latest), skipped_pages(parsed), as_date(ingest_date))
+
+
 def ingest_day(pages: DataFrame, target: DataFrame, ingest_date: date | str, store: VersionedTable) -> BronzeLoad:
     """Upsert one ingest date's latest records over ``target`` and commit the result as a new version of ``store``."""
-    day = as_date(ingest_date)
-    parsed, records = day_records(pages, day)
-    merged = upsert(target.select(*RECORD_FIELDS), materialised(latest_per_key(records), store))
-    return _commit(store, merged, skipped_pages(parsed), day)
+    return load_day(stored_day(pages, ingest_date, store), target, ingest_date, store)
 
 
 def bronze_ingest_day(spark: SparkSession, root: str, ingest_date: date | str | None = None) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmart.operators import analytics as A
-from tagmart.plans.bronze_jobs import day_records, ingest_day
+from tagmart.plans.bronze_jobs import LINEAGE, load_day, stored_day
 from tagmart.plans.gold_jobs import GOLD_TABLES, refresh_gold
 from tagmart.plans.raw_jobs import latest_ingest_date
 from tagmart.plans.silver_jobs import transform
-from tagmart.sources.pages import HTTP_OK
+from tagmart.sources.pages import HTTP_OK, explode_records
 from tagmart.sources.tables import VersionedTable, new_run_folder, read_table
 
 
@@ -44,7 +44,8 @@ def run_daily_refresh(
         except Exception as exc:
             raise StageFailed(f"stage {name} failed: {exc}") from exc
 
-    parsed, records = stage("raw", lambda: day_records(pages, ingest_date))
+    parsed = stage("raw", lambda: stored_day(pages, ingest_date, bronze))
+    records = explode_records(parsed, LINEAGE)
     raw_counts = stage(
         "raw",
         lambda: parsed.agg(F.count_if(F.col("status") == HTTP_OK).alias("pages")).first()[0],
@@ -54,7 +55,7 @@ def run_daily_refresh(
         lambda: records.agg(F.count(F.lit(1)), F.count_distinct(F.coalesce(F.col("id"), F.lit("\u0000null")))).first(),
     )
     target = bronze.read() if bronze.current() is not None else base
-    load = stage("bronze", lambda: ingest_day(pages, target, ingest_date, bronze))
+    load = stage("bronze", lambda: load_day(parsed, target, ingest_date, bronze))
     bronze_rows = load.table.count()
     table, report, _, _ = stage("silver", lambda: transform(load.table, silver))
     report.count()

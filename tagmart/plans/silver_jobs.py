@@ -23,7 +23,7 @@ from tagmart.operators.postings import distinct_postings, distinct_rows
 from tagmart.operators.quality import check_required, enforce, quality_report, violation_rows
 from tagmart.operators.upsert import key_audit, upsert
 from tagmart.plans.market_jobs import DECIMAL_SQL, ISO_SQL
-from tagmart.schemas import SILVER_FIELDS, SILVER_SCHEMA
+from tagmart.schemas import SILVER_FIELDS
 from tagmart.sources.tables import VersionedTable, new_run_folder, read_table
 
 REQUIRED = ["job_id", "job_title", "company"]
@@ -65,22 +65,17 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
 def store_silver(rows: DataFrame, store: VersionedTable, incremental: bool = False) -> DataFrame:
     """Upsert cleaned rows into the Silver store by ``job_id`` and return the stored table.
 
-    By default Silver is rebuilt from the whole keyed table: the rows are upserted into an empty table and committed
-    as the new version, because rows sharing an id but differing stay separate. ``incremental=True`` merges into
-    the current version instead; the rows must then carry each non-null ``job_id`` once, as a keyed merge cannot
-    apply two source rows to one target row.
+    By default Silver is rebuilt from the whole keyed table: the rows become the new version as they are, because rows
+    sharing an id but differing stay separate. ``incremental=True`` merges into the current version instead; the rows
+    must then carry each non-null ``job_id`` once, as a keyed merge cannot apply two source rows to one target row.
     """
-    spark = rows.sparkSession
-    if not incremental or store.current() is None:
-        target = spark.createDataFrame([], SILVER_SCHEMA)
-    else:
-        target = store.read()
+    loaded = rows.select(*SILVER_FIELDS)
+    if incremental and store.current() is not None:
         repeated = rows.filter(F.col("job_id").isNotNull()).groupBy("job_id").count().filter("count > 1")
         if repeated.limit(1).count():
             raise ValueError("source rows repeat a job_id; deduplicate them before merging into an existing table")
-    merged = upsert(target.select(*SILVER_FIELDS), rows.select(*SILVER_FIELDS), key="job_id")
-    version = store.commit(merged, label="load")
-    return spark.read.parquet(version.path)
+        loaded = upsert(store.read().select(*SILVER_FIELDS), loaded, key="job_id")
+    return rows.sparkSession.read.parquet(store.commit(loaded, label="load").path)
 
 
 def transform(
@@ -88,12 +83,14 @@ def transform(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Clean, report quality, upsert and audit: returns (stored table, quality report, key audit, required audit).
 
-    The quality report is computed and persisted before the write; a FAIL is reported, never blocking, unless the
-    check is listed in ``fail_on``, which raises before anything is written to the table.
+    A FAIL is reported, never blocking, unless the check is listed in ``fail_on``, which raises before anything is
+    written to the table. The cleaned rows are checked before they become the current version, on a copy that the
+    version is then made of, so the postings are cleaned once.
     """
-    rows = clean_postings(bronze)
     spark = bronze.sparkSession
     reports = f"{store.path}/_reports/{len(store.committed()):06d}-{uuid.uuid4().hex[:8]}"
+    clean_postings(bronze).write.mode("errorifexists").parquet(f"{reports}/rows")
+    rows = spark.read.parquet(f"{reports}/rows")
     quality_report(rows).write.mode("errorifexists").parquet(f"{reports}/quality")
     if fail_on:
         enforce(spark.read.parquet(f"{reports}/quality"), fail_on)
