@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from math import log
 
 import pyarrow as pa
@@ -45,7 +46,8 @@ CHROME_NAMES = re.compile(
     re.I,
 )
 COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|replies|respond)(?![a-z])", re.I)
-NAMED = re.compile(r"(?:\s|^)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+NAMED = re.compile(r"(?:\s|^)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = ("article", "main")
 
 
@@ -76,25 +78,56 @@ def _spans(tokens: list[re.Match]) -> dict[int, int]:
     return closed
 
 
+def _inside(spans: Iterable[tuple[int, int]], size: int) -> list[bool]:
+    """For every position, whether it lies within one of the spans."""
+    change = [0] * (size + 1)
+    for start, end in spans:
+        change[start + 1] += 1
+        change[end] -= 1
+    return [depth > 0 for depth in accumulate(change)]
+
+
+def _name(token: re.Match, in_article: bool) -> str:
+    """What a tag's class, role and id call it.
+
+    Ids made from titles (``related-work``, ``search-methods``) say nothing about an element's part in the page. So a
+    heading's id never counts, and inside an article an id only counts if it is nothing but one of the words.
+    """
+    tag, names = token["tag"].lower(), []
+    for kind, value in NAMED.findall(token["more"]):
+        value = value.strip("\"'")
+        if kind.lower() == "id" and (tag in HEADINGS or in_article and not (
+            COMMENT_NAMES.fullmatch(value) or tag != "section" and CHROME_NAMES.fullmatch(value)
+        )):
+            continue
+        names.append(value)
+    return " ".join(names)
+
+
 def _chrome(tokens: list[re.Match], closed: dict[int, int]) -> dict[int, int]:
     """Where elements that hold no article text begin and end.
 
     An element around the article itself is no chrome, whatever its name. Where no element is marked as the article,
-    the main heading stands for it.
+    the main heading stands for it. Takes time in proportion to the page.
     """
-    names = {k: " ".join(NAMED.findall(tokens[k]["more"])) for k in closed}
+    size = len(tokens)
     tags = {k: tokens[k]["tag"].lower() for k in closed}
+    marked = _inside([(k, closed[k]) for k in closed if tags[k] in ARTICLE], size)
+    names = {k: _name(tokens[k], marked[k]) for k in closed}
     remarks = {k for k in closed if COMMENT_NAMES.search(names[k]) and tags[k] not in ("body", "html", "main")}
-    articles = [k for k in closed if tags[k] in ARTICLE and k not in remarks and not any(r < k < closed[r] for r in remarks)]
-    anchors = articles or [k for k in closed if tags[k] == "h1"]
+    in_remarks = _inside([(k, closed[k]) for k in remarks], size)
+    articles = [k for k in closed if tags[k] in ARTICLE and k not in remarks and not in_remarks[k]]
+    in_article = _inside([(k, closed[k]) for k in articles], size)
     heads = [k for k in closed if tags[k] == "h1"]
+    anchors = [*(articles or heads), *(h for h in heads if in_article[h])]
+    before = [0] * (size + 1)
+    for k in anchors:
+        before[k + 1] += 1
+    before = list(accumulate(before))
     found = {}
     for k, end in closed.items():
         own = tags[k] in CHROME_TAGS or CHROME_NAMES.search(names[k]) or k in remarks
-        if not own or tags[k] in ("body", "html", *ARTICLE) and k not in remarks:
-            continue
-        titled = any(k < h < end and any(a < k < closed[a] for a in articles) for h in heads)
-        if not titled and not any(k < a < end for a in anchors):
+        if own and (k in remarks or tags[k] not in ("body", "html", *ARTICLE)) and before[end] == before[k + 1]:
             found[k] = end
     return found
 
@@ -104,14 +137,20 @@ def split_blocks(html: str) -> list[Block]:
     tokens = list(TOKEN.finditer(html))
     closed = _spans(tokens)
     chrome = _chrome(tokens, closed)
-    articles = [(k, end) for k, end in closed.items() if tokens[k]["tag"].lower() in ARTICLE and k not in chrome]
-    blocks, current, skip = [], Block([]), -1
+    in_article = _inside([(k, end) for k, end in closed.items() if tokens[k]["tag"].lower() in ARTICLE and k not in chrome], len(tokens))
+    blocks, current, parts, skip = [], Block([]), [], -1
+
+    def close() -> None:
+        current.text = " ".join(unescape("".join(parts)).split())
+        parts.clear()
+
     for k, token in enumerate(tokens):
         if k <= skip:
             continue
         tag = token["tag"] and token["tag"].lower()
         if tag and tag not in INLINE or k in chrome:
-            if current.text.strip():
+            close()
+            if current.text:
                 blocks.append(current)
                 current = Block([])
             else:
@@ -120,15 +159,12 @@ def split_blocks(html: str) -> list[Block]:
             skip = chrome[k]
         elif tag:
             (current.before if tag not in INLINE else current.inside).append(token["end"] + tag)
-            current.text += " " * (tag == "br")
+            parts.append(" " * (tag == "br"))
         elif token["text"]:
-            current.text += token["text"]
-            current.labelled = current.labelled or any(a < k < end for a, end in articles)
-    if current.text.strip():
-        blocks.append(current)
-    for block in blocks:
-        block.text = " ".join(unescape(block.text).split())
-    return [b for b in blocks if b.text]
+            parts.append(token["text"])
+            current.labelled = current.labelled or in_article[k]
+    close()
+    return [*blocks, current] if current.text else blocks
 
 
 @dataclass(frozen=True)
@@ -193,9 +229,17 @@ def extract(html: str | None, costs: TagCosts) -> str:
 
 
 def fit_costs(pages: DataFrame, html: str = "html", rows: int = SAMPLE_PAGES) -> TagCosts:
-    """Learn from up to ``rows`` pages of at most ``SAMPLE_BYTES``, chosen by a hash of the page."""
-    marked = pages.select(F.col(html).alias("html")).where("octet_length(html) <= %d AND html ILIKE ANY ('%%<article%%', '%%<main%%')" % SAMPLE_BYTES)
-    return learn_costs([r.html for r in marked.orderBy(F.xxhash64("html"), "html").limit(rows).collect()])
+    """Learn from up to ``rows`` pages of at most ``SAMPLE_BYTES``, chosen by a hash of the page.
+
+    Tasks only hand on pages within a range of hashes that holds about twice that many, however large the table is.
+    """
+    share = min(1.0, 2 * rows / max(1, pages.count()))
+    place = F.xxhash64(html)
+    marked = pages.select(F.col(html).alias("html"), place.alias("place")).where(
+        "octet_length(html) <= %d AND html ILIKE ANY ('%%<article%%', '%%<main%%')" % SAMPLE_BYTES
+    )
+    some = marked.where(F.col("place") < int(-(2**63) + share * (2**64 - 2**12))) if share < 1 else marked
+    return learn_costs([r.html for r in some.orderBy("place", "html").limit(rows).collect()])
 
 
 def main_text(html: Column, costs: TagCosts) -> Column:
