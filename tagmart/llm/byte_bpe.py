@@ -28,7 +28,7 @@ BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 TO_CHARS = {b: c for b, c in enumerate(BYTE_CHARS)}
 #: Bytes of words and ids that a worker remembers before it starts afresh, what an entry takes besides its own
 #: characters and ids, and texts encoded together.
-MEMORY = 128 << 20
+MEMORY = 48 << 20
 ENTRY = 200
 GROUP = 64
 
@@ -120,10 +120,10 @@ def encode_text(text: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Col
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(model, pattern)
         for texts in batches:
-            rows = [t or "" for t in texts.to_pylist()]
-            packed = [p for k in range(0, len(rows), GROUP) for p in coder.encode(rows[k : k + GROUP])]
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            for k in range(0, len(texts), GROUP):  # only one group's texts and ids are held
+                packed = coder.encode([t or "" for t in texts.slice(k, GROUP).to_pylist()])
+                offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -134,8 +134,9 @@ def decode_ids(ids: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Colum
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(model, pattern)
         for lists in batches:
-            flat, edges = lists.values.to_numpy(), lists.offsets.to_numpy()  # only one text's ids become Python objects
-            rows = zip(lists.is_valid().to_pylist(), edges, edges[1:])
-            yield pa.array([coder.decode(flat[a:b].tolist()) if known else None for known, a, b in rows], pa.binary())
+            flat, edges, known = lists.values.to_numpy(), lists.offsets.to_numpy(), lists.is_valid().to_pylist()
+            for k in range(0, len(lists), GROUP):  # only one text's ids become Python objects, and one group's bytes are held
+                rows = zip(known[k : k + GROUP], edges[k:], edges[k + 1 :])
+                yield pa.array([coder.decode(flat[a:b].tolist()) if given else None for given, a, b in rows], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
