@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmart.llm.components import connected_components
-from tagmart.llm.work import join_few, stored, stored_compressed
+from tagmart.llm.work import join_few, stored_compressed
+from tagmart.operators.graph import connected_components
+from tagmart.sources.tables import stored
 
 MIN_WORDS = 5
 SIMILARITY = 0.8

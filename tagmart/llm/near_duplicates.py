@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmart.llm.components import connected_components
-from tagmart.llm.work import stored
+from tagmart.operators.graph import connected_components
+from tagmart.sources.tables import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

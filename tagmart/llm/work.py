@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmart.sources.tables import new_run_folder, work_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder, so a lost executor loses nothing."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint()
+from tagmart.sources.tables import new_run_folder
 
 
 def stored_compressed(df: DataFrame, name: str) -> DataFrame:
-    """Like :func:`stored`, as a Parquet table: a quarter of a checkpoint's size for long narrow tables."""
+    """Like :func:`tagmart.sources.tables.stored`, as a Parquet table: a quarter of a checkpoint's size for long narrow tables."""
     folder = new_run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
