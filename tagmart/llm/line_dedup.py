@@ -1,13 +1,19 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised (lower case, trimmed) and equal ones collapse to one. Each distinct line is filed under the lowest
-hashes of its word sequences: four of its words in a row, or four of five. Lines that differ in a fifth of
-their words nearly always share such a hash. Of the lines under one hash, all are compared with the first. After that, lines not
-connected to the first are compared with every line there that is not connected to them. So any two similar lines that
-share a hash end up connected, and a thousand variants of one line take a thousand comparisons and not half a million.
-A comparison is an edit distance. Of every connected group only the first occurrence (by document, then line) stays.
-
-Lines of fewer than ``MIN_WORDS`` words are never removed. Built from DataFrame functions only.
+Lines are normalised (lower case, trimmed) and equal ones collapse to one. Each distinct line gets a SimHash in blocks.
+Every block is voted on by its own share of the line's words, so a changed word alters two blocks at most and the
+others agree bit for bit: by the pigeonhole principle, lines with few changed words have a block in common.
+
+* Up to ``SHORT`` words: one block for all words, and one without each word that an edit may replace.
+* Up to ``MIDDLE`` words: the words are dealt into three blocks, four times over.
+* Longer lines: the words are dealt into eight blocks, or sixteen from ``HUGE`` words on.
+
+Lines near a limit get the blocks of both sides. Of the lines that share a block, all are compared with the first. After
+that, lines not connected to the first are compared with every line there that is not connected to them, so any two similar lines
+that share a block end up connected, and a thousand variants of one line take a thousand comparisons and not half a
+million. A comparison is an edit distance. Of every connected group only the first occurrence (by document, then line) stays.
+
+Lines of fewer than ``min_words`` words are never removed. Built from DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -21,35 +27,78 @@ from tagmart.sources.tables import stored
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-#: Keys of a line of up to ``LONG`` words and of a longer one; lines of 12 words or fewer keep every hash.
-KEYS, LONG_KEYS = 32, 16
-#: Which words of five in a row are hashed together. Long lines have enough whole sequences without the gapped ones.
-WHOLE, GAPPED = (0, 1, 2, 3), ((0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
-LONG = 24
+#: Limits between the kinds of blocks, in different words; both kinds apply this close to a limit.
+SHORT, MIDDLE, HUGE = 9, 24, 64
+SLACK = 1.2
+#: Fewer words than this in a dealt block say too little about a line.
+LEAST_VOTERS = 3
+#: A long holds three vote counters of 21 bits; this has the lowest bit of each set. ``SUMS`` longs make 36 bits of a block.
+COUNTER, COUNTERS = 21, 1 | 1 << 21 | 1 << 42
+SUMS = 12
 
 
 def normalise(line: Column) -> Column:
     return F.trim(F.lower(line))
 
 
-def line_keys(words: Column) -> Column:
-    """The lowest hashes of the word sequences in a line of at least ``MIN_WORDS`` words."""
+def _voters(plain: Column) -> Column:
+    """The hash of every different word, with the word's length (255 at most) in the lowest eight bits."""
+    hashed = F.transform(F.split(plain, " "), lambda w: F.shiftleft(F.xxhash64(w), 8).bitwiseOR(F.least(F.length(w), F.lit(255)).cast("long")))
+    return F.array_distinct(hashed)
+
+
+def _blocks_of_word() -> Column:
+    """The numbers of the blocks that ``word``, at place ``at`` of ``words``, votes on."""
+    n, lot = F.size("words"), F.shiftrightunsigned("word", 20).bitwiseAND(511)
+    wide = lot * 512 + F.shiftrightunsigned("word", 41).bitwiseAND(511)
+    thirds = [(F.floor(wide / 3**k) % 3 + 3 * k).cast("int") for k in range(4)]
+    eighth, sixteenth = (lot % 8 + 20).cast("int"), (lot % 16 + 40).cast("int")
+    # Block 100 + k leaves out word k; the last one leaves out none.
+    replaceable = F.filter(F.sequence(F.lit(0), n), lambda k: (k != F.col("at")) & ((k == n) | _small(F.get("words", k))))
+    without = F.transform(replaceable, lambda k: k + 100)
+    return (
+        F.when(n > HUGE * SLACK, F.array(sixteenth)).when(n >= HUGE / SLACK, F.array(eighth, sixteenth))
+        .when(n > MIDDLE * SLACK, F.array(eighth)).when(n >= MIDDLE / SLACK, F.array(eighth, *thirds))
+        .when(n > SHORT * SLACK + 1, F.array(*thirds)).when(n >= SHORT, F.concat(F.array(*thirds), without)).otherwise(without)
+    )
+
 
-    def sequences(own: Column, offsets: tuple[int, ...]) -> Column:
-        starts = F.sequence(F.lit(0), F.size(own) - 1 - offsets[-1])
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(own, i + k) for k in offsets]))
+def _small(word: Column) -> Column:
+    """Whether replacing the word leaves a line of ``size`` characters similar."""
+    return word.bitwiseAND(255) <= F.col("size") * (1 - SIMILARITY)
 
-    whole = sequences(words, WHOLE)
-    every = F.when(F.size(words) > LONG, whole).otherwise(F.concat(whole, *[sequences(words, g) for g in GAPPED]))
-    return F.slice(F.sort_array(F.array_distinct(every)), F.lit(1), F.when(F.size(words) > LONG, LONG_KEYS).otherwise(KEYS))
+
+def block_keys(lines: DataFrame) -> DataFrame:
+    """``key``, ``line`` and ``size`` for every SimHash block of the distinct lines (``line``, ``check``, ``plain``).
+
+    A block's bit is set if more than half of its words have it set. The counters of all bits are summed side by side in
+    a few longs. The number and length of the words are part of the key, which keeps chance meetings rare.
+    """
+    words = (
+        lines.select("line", "check", F.length("plain").alias("size"), _voters(F.col("plain")).alias("words"))
+        .select("line", "check", "size", "words", F.posexplode("words").alias("at", "word"))
+        .select("line", "check", "size", "word", F.explode(_blocks_of_word()).alias("block"))
+    )
+    votes = [F.sum(F.shiftright("word", 8 + k).bitwiseAND(COUNTERS)).alias(f"s{k}") for k in range(SUMS)]
+    counted = words.groupBy("line", "check", "size", "block").agg(
+        F.count("*").alias("voters"), F.sum(F.col("word").bitwiseAND(255)).alias("letters"), *votes
+    )
+    # Adding this to a counter sets its highest bit exactly if it holds more than half of the votes.
+    lift = (F.lit(2 ** (COUNTER - 1) - 1) - F.floor(F.col("voters") / 2)) * COUNTERS
+    bits = F.lit(0).cast("long")
+    for k in range(SUMS):
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"s{k}") + lift, COUNTER - 1).bitwiseAND(COUNTERS), k))
+    kind = F.least("block", F.lit(100))
+    return counted.where((F.col("block") >= 100) | (F.col("voters") >= LEAST_VOTERS)).select(
+        F.xxhash64(kind, "voters", "letters", bits).alias("key"), "line", "size"
+    )
 
 
 def shared_keys(lines: DataFrame) -> DataFrame:
     """``key``, ``line``, ``size`` and the key's first line (``lead``, ``lead_size``) for keys of more than one line."""
     run = Window.partitionBy("key").orderBy("line")
     return (
-        lines.select(F.explode("keys").alias("key"), "line", "size")
-        .select("*", F.first("line").over(run).alias("lead"), F.first("size").over(run).alias("lead_size"), F.lead("line").over(run).alias("next"))
+        lines.select("*", F.first("line").over(run).alias("lead"), F.first("size").over(run).alias("lead_size"), F.lead("line").over(run).alias("next"))
         .where("line != lead OR next IS NOT NULL").drop("next")
     )
 
@@ -95,7 +144,7 @@ def similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> Da
     )
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every line to remove.
 
     Rows that share an id count as one document. Rows without an id or text have no lines to remove.
@@ -104,15 +153,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     plain = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
         .select("doc_id", "line_no", normalise(F.col("raw")).alias("plain"))
-        .withColumn("words", F.split("plain", " ")).where(F.size("words") >= MIN_WORDS)
-    )
-    seen = stored_compressed(
-        plain.select("doc_id", "line_no", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"),
-                     F.length("plain").alias("size"), line_keys(F.col("words")).alias("keys")), "lines"
+        .where(F.size(F.split("plain", " ")) >= min_words)
+        .select("doc_id", "line_no", "plain", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"))
     )
+    seen = stored_compressed(plain.drop("plain"), "lines")
     distinct = stored(seen.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("place")))
-    firsts = seen.join(distinct.select("line", "check", "place.*"), ["line", "check", "doc_id", "line_no"])
-    shared = stored_compressed(shared_keys(firsts), "shared-keys")
+    # Grouped by line, the texts stay where they are while their words vote.
+    different = plain.groupBy("line", "check").agg(F.first("plain").alias("plain"))
+    shared = stored_compressed(shared_keys(block_keys(different)), "shared-blocks")
 
     first = shared.where((F.col("line") != F.col("lead")) & _near_size("size", "lead_size"))
     links = similar_pairs(stored(first.select(F.col("lead").alias("a"), F.col("line").alias("b")).distinct()), distinct, texts)
@@ -127,13 +175,15 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return seen.join(kept, ["line", "check"]).where(F.struct("doc_id", "line_no") != F.col("keep")).select("doc_id", "line_no").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None, min_words: int = MIN_WORDS
+) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; other columns and rows stay as they are.
 
     ``removed`` names a column to add with the number of lines taken out. A document whose lines all occur earlier
     keeps its row with an empty text; a null text stays null.
     """
-    gone = stored(repeated_lines(docs, doc_id, text).groupBy("doc_id").agg(F.collect_list("line_no").alias("gone")))
+    gone = stored(repeated_lines(docs, doc_id, text, min_words).groupBy("doc_id").agg(F.collect_list("line_no").alias("gone")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"))
     lines = F.split(F.col("row")[text], "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
