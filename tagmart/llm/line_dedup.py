@@ -30,11 +30,13 @@ SIMILARITY = 0.8
 #: Limits between the kinds of blocks, in different words; both kinds apply this close to a limit.
 SHORT, MIDDLE, HUGE = 9, 24, 64
 SLACK = 1.2
-#: Fewer words than this in a dealt block say too little about a line.
-LEAST_VOTERS = 3
+#: Dealt blocks with fewer words or letters say too little about a line: a few of the commonest words meet anywhere.
+LEAST_VOTERS, LEAST_LETTERS = 3, 15
 #: A long holds three vote counters of 21 bits; this has the lowest bit of each set. ``SUMS`` longs make 36 bits of a block.
 COUNTER, COUNTERS = 21, 1 | 1 << 21 | 1 << 42
 SUMS = 12
+#: Edits tried first when two lines are compared, as shares of their length.
+NARROW = (0.002, 0.01, 0.05)
 
 
 def normalise(line: Column) -> Column:
@@ -48,14 +50,12 @@ def _voters(plain: Column) -> Column:
 
 
 def _blocks_of_word() -> Column:
-    """The numbers of the blocks that ``word``, at place ``at`` of ``words``, votes on."""
-    n, lot = F.size("words"), F.shiftrightunsigned("word", 20).bitwiseAND(511)
+    """The numbers of the blocks that ``word``, the ``at``-th of ``n``, votes on."""
+    n, lot = F.col("n"), F.shiftrightunsigned("word", 20).bitwiseAND(511)
     wide = lot * 512 + F.shiftrightunsigned("word", 41).bitwiseAND(511)
     thirds = [(F.floor(wide / 3**k) % 3 + 3 * k).cast("int") for k in range(4)]
     eighth, sixteenth = (lot % 8 + 20).cast("int"), (lot % 16 + 40).cast("int")
-    # Block 100 + k leaves out word k; the last one leaves out none.
-    replaceable = F.filter(F.sequence(F.lit(0), n), lambda k: (k != F.col("at")) & ((k == n) | _small(F.get("words", k))))
-    without = F.transform(replaceable, lambda k: k + 100)
+    without = F.array_remove("without", F.col("at") + 100)
     return (
         F.when(n > HUGE * SLACK, F.array(sixteenth)).when(n >= HUGE / SLACK, F.array(eighth, sixteenth))
         .when(n > MIDDLE * SLACK, F.array(eighth)).when(n >= MIDDLE / SLACK, F.array(eighth, *thirds))
@@ -63,9 +63,11 @@ def _blocks_of_word() -> Column:
     )
 
 
-def _small(word: Column) -> Column:
-    """Whether replacing the word leaves a line of ``size`` characters similar."""
-    return word.bitwiseAND(255) <= F.col("size") * (1 - SIMILARITY)
+def _blocks_without() -> Column:
+    """For a short line, block 100 + k for every word k that an edit may replace, and a last block that leaves out none."""
+    n = F.size("words")
+    small = F.filter(F.sequence(F.lit(0), n), lambda k: (k == n) | (F.get("words", k).bitwiseAND(255) <= F.col("size") * (1 - SIMILARITY)))
+    return F.when(n <= SHORT * SLACK + 1, F.transform(small, lambda k: k + 100))
 
 
 def block_keys(lines: DataFrame) -> DataFrame:
@@ -73,11 +75,13 @@ def block_keys(lines: DataFrame) -> DataFrame:
 
     A block's bit is set if more than half of its words have it set. The counters of all bits are summed side by side in
     a few longs. The number and length of the words are part of the key, which keeps chance meetings rare.
+    Outer explodes take every array as it is; plain ones would build it a second time to test its size.
     """
     words = (
         lines.select("line", "check", F.length("plain").alias("size"), _voters(F.col("plain")).alias("words"))
-        .select("line", "check", "size", "words", F.posexplode("words").alias("at", "word"))
-        .select("line", "check", "size", "word", F.explode(_blocks_of_word()).alias("block"))
+        .select("line", "check", "size", F.size("words").alias("n"), _blocks_without().alias("without"), "words")
+        .select("line", "check", "size", "n", "without", F.posexplode_outer("words").alias("at", "word"))
+        .select("line", "check", "size", "word", F.explode_outer(_blocks_of_word()).alias("block")).where("block IS NOT NULL")
     )
     votes = [F.sum(F.shiftright("word", 8 + k).bitwiseAND(COUNTERS)).alias(f"s{k}") for k in range(SUMS)]
     counted = words.groupBy("line", "check", "size", "block").agg(
@@ -89,7 +93,7 @@ def block_keys(lines: DataFrame) -> DataFrame:
     for k in range(SUMS):
         bits = bits.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"s{k}") + lift, COUNTER - 1).bitwiseAND(COUNTERS), k))
     kind = F.least("block", F.lit(100))
-    return counted.where((F.col("block") >= 100) | (F.col("voters") >= LEAST_VOTERS)).select(
+    return counted.where((F.col("block") >= 100) | ((F.col("voters") >= LEAST_VOTERS) & (F.col("letters") >= LEAST_LETTERS))).select(
         F.xxhash64(kind, "voters", "letters", bits).alias("key"), "line", "size"
     )
 
@@ -129,7 +133,10 @@ def _budget(a: str, b: str) -> str:
 
 
 def _similar(a: str, b: str) -> Column:
-    return _near_size(f"length({a})", f"length({b})") & F.expr(f"levenshtein({a}, {b}, {_budget(f'length({a})', f'length({b})')}) >= 0")
+    """An edit distance costs the length times the edits allowed, so a pair is tried with few edits first and with its whole budget last."""
+    longest, budget = f"greatest(length({a}), length({b}))", _budget(f"length({a})", f"length({b})")
+    tries = [f"levenshtein({a}, {b}, least({budget}, cast(8 + {share} * {longest} AS int))) >= 0" for share in (*NARROW, 1)]
+    return _near_size(f"length({a})", f"length({b})") & F.expr(" OR ".join(tries))
 
 
 def similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,9 +158,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     plain = (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+        texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
+        .where(F.octet_length(F.trim("raw")) - F.octet_length(F.replace(F.trim("raw"), F.lit(" "), F.lit(""))) >= min_words - 1)
         .select("doc_id", "line_no", normalise(F.col("raw")).alias("plain"))
-        .where(F.size(F.split("plain", " ")) >= min_words)
         .select("doc_id", "line_no", "plain", F.xxhash64("plain").alias("line"), F.xxhash64(F.lit(1), "plain").alias("check"))
     )
     seen = stored_compressed(plain.drop("plain"), "lines")
