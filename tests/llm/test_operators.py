@@ -180,6 +180,19 @@ def test_shared_passages_are_found(spark):
     assert all(r.start <= 40 and r.end >= 110 for r in got if {r.doc_id, r.other_id} == {0, 2})
 
 
+def test_passages_between_the_first_and_last_holders_are_found(spark):
+    """Every part of the passage also stands, too short to count, in texts before and after the two that share all of it."""
+    rng = random.Random(27)
+    passage = prose(rng, 80).split()
+    parts = [" ".join(passage[k : k + 30]) for k in range(0, 60, 10)]
+    around = [f"{prose(rng, 40)} {p} {prose(rng, 40)}" for p in parts]
+    for copies in (1, 6):
+        texts = [*around * copies, *(f"{prose(rng, 60)} {' '.join(passage)} {prose(rng, 60)}" for _ in range(2)), *around * copies]
+        got = shared_passages.find_passages(table(spark, texts)).collect()
+        pair = len(around) * copies, len(around) * copies + 1
+        assert {(r.doc_id, r.other_id) for r in got if r.end - r.start >= 80 and r.doc_id in pair} == {pair, pair[::-1]}
+
+
 def test_texts_that_share_an_id_do_not_mix(spark):
     rng = random.Random(17)
     passage = prose(rng, 80)
