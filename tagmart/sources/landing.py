@@ -9,9 +9,7 @@ name already exists is left alone, so a landed file is never overwritten or alte
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ from tagmart.sources.pages import HTTP_OK
 FILE_NAME_PATTERN = r"^jobs_page_(-?\d+)_(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})Z_(-?\d+)\.json$"
 # File names of the plain dated layout, ``<root>/YYYY-MM-DD/jobs_page_<page>_<YYYY-MM-DDTHH-MM-SSZ>.json``.
 DATED_FILE_NAME_PATTERN = r"^jobs_page_(-?\d+)_(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})Z\.json$"
-MANIFEST_SCHEMA = "response_id long, ingest_date date, file_name string, bytes long, landed boolean"
 
 
 def landed_file_name(page_number, fetched_at, response_id):
@@ -35,43 +32,35 @@ def landed_file_name(page_number, fetched_at, response_id):
     return F.format_string("jobs_page_%d_%sT%sZ_%d.json", page_number, F.date_format(day, "yyyy-MM-dd"), clock, response_id)
 
 
-def _write_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-    for pdf in batches:
-        landed = []
-        for folder, name, body in zip(pdf["folder"], pdf["file_name"], pdf["body"]):
-            directory = f"{base.rstrip('/')}/{folder}"
-            final = f"{directory}/{name}"
-            if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
-                landed.append(False)
-                continue
-            filesystem.create_dir(directory, recursive=True)
-            temp = f"{directory}/.{name}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(temp) as out:
-                out.write(body.encode("utf-8"))
-            if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
-                filesystem.delete_file(temp)
-                landed.append(False)
-                continue
-            filesystem.move(temp, final)
-            landed.append(True)
-        yield pd.DataFrame(
-            {
-                "response_id": pdf["response_id"],
-                "ingest_date": pdf["ingest_date"],
-                "file_name": pdf["file_name"],
-                "bytes": pdf["bytes"],
-                "landed": landed,
-            }
-        )
+def _file_writer(root: str):
+    """A function that lands one page's body and returns whether it wasn't there yet."""
 
+    def land(folder: str, name: str, body: str) -> bool:
+        from pyarrow import fs as pafs
 
-def land_pages(pages: DataFrame, root: str) -> DataFrame:
-    """Land every status-200 page under ``root`` and return the manifest of this run (``landed`` is false for pages
-    already present). Runs the writes eagerly and returns the manifest as stored next to the files."""
-    spark = pages.sparkSession
+        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        directory = f"{base.rstrip('/')}/{folder}"
+        final = f"{directory}/{name}"
+        if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+            return False
+        filesystem.create_dir(directory, recursive=True)
+        temp = f"{directory}/.{name}.{uuid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(temp) as out:
+            out.write(body.encode("utf-8"))
+        if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+            filesystem.delete_file(temp)
+            return False
+        filesystem.move(temp, final)
+        return True
+
+    return land
+
+
+def landing_manifest(pages: DataFrame, root: str) -> DataFrame:
+    """One row per status-200 page, which is landed under ``root`` when its row is computed.
+
+    Bodies are long, so they go to Python by the hundred and not in Arrow batches of ten thousand rows.
+    """
     todo = pages.filter(F.col("status") == HTTP_OK).select(
         "response_id",
         utc_date(F.col("fetched_at")).alias("ingest_date"),
@@ -79,10 +68,17 @@ def land_pages(pages: DataFrame, root: str) -> DataFrame:
         F.octet_length("body").cast("long").alias("bytes"),
         "body",
     )
-    todo = todo.withColumn("folder", F.concat(F.lit("ingest_date="), F.date_format("ingest_date", "yyyy-MM-dd")))
-    manifest = todo.mapInPandas(lambda it: _write_files(root, it), MANIFEST_SCHEMA)
+    folder = F.concat(F.lit("ingest_date="), F.date_format("ingest_date", "yyyy-MM-dd"))
+    land = F.udf(_file_writer(root), "boolean", useArrow=False).asNondeterministic()
+    return todo.select("response_id", "ingest_date", "file_name", "bytes", land(folder, "file_name", "body").alias("landed"))
+
+
+def land_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Land every status-200 page under ``root`` and return the manifest of this run (``landed`` is false for pages
+    already present). Runs the writes eagerly and returns the manifest as stored next to the files."""
+    spark = pages.sparkSession
     path = f"{root.rstrip('/')}/_manifests/{uuid.uuid4().hex}"
-    manifest.write.mode("errorifexists").parquet(path)
+    landing_manifest(pages, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tagmart.plans import raw_jobs as R
-from tagmart.sources.landing import land_pages, read_dated_pages, read_landed_pages
+from tagmart.sources.landing import land_pages, landing_manifest, read_dated_pages, read_landed_pages
 from tagmart.sources.pages import parse_pages
 from tests.compare import assert_same, normalised
 
@@ -30,6 +30,12 @@ def test_round_trip_and_rerun(spark, sf01, tmp_path):
     assert normalised(back.collect()) == normalised(want.collect())
 
 
+def test_bodies_reach_python_a_few_at_a_time(spark, sf01, tmp_path):
+    manifest = landing_manifest(spark.read.parquet(f"{sf01}/api_responses.parquet"), str(tmp_path / "raw"))
+    text = manifest._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in text and "Arrow" not in text and "MapInPandas" not in text
+
+
 def test_read_one_landed_day(spark, sf01, tmp_path):
     pages = spark.read.parquet(f"{sf01}/api_responses.parquet")
     root = str(tmp_path / "raw")
