@@ -90,16 +90,16 @@ def follow_cursor(search_id: int, terms: list, page_size: int, max_pages: int, s
 def _fetch_partition(make: TransportFactory, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     send = make()
     for pdf in batches:
-        rows = []
         for search_id, terms, size, cap in zip(pdf["search_id"], pdf["job_title_or"], pdf["page_size"], pdf["max_pages"]):
-            rows += follow_cursor(
+            rows = follow_cursor(
                 int(search_id),
                 [t for t in (terms if terms is not None else [])],
                 DEFAULT_PAGE_SIZE if pd.isna(size) else int(size),
                 DEFAULT_PAGE_CAP if pd.isna(cap) else int(cap),
                 send,
             )
-        yield pd.DataFrame(rows, columns=["search_id", "page_number", "request_cursor", "fetched_at", "status", "body"])
+            # One search at a time, so that a task never holds the bodies of several.
+            yield pd.DataFrame(rows, columns=["search_id", "page_number", "request_cursor", "fetched_at", "status", "body"])
 
 
 def fetch_pages(searches: DataFrame, make_transport: TransportFactory, tasks: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from tagmart.plans.raw_jobs import fetch_and_land
@@ -34,6 +35,14 @@ def pages(cursors, cap=5, statuses=None):
     return rows, calls
 
 
+def test_pages_are_handed_on_search_by_search():
+    send, calls = scripted(["A", None, None])
+    searches = pd.DataFrame({"search_id": [1, 2], "job_title_or": [["a"], ["b"]], "page_size": [25, 25], "max_pages": [5, 5]})
+    fetched = Fetch._fetch_partition(lambda: send, iter([searches]))
+    assert len(next(fetched)) == len(calls) == 2
+    assert len(next(fetched)) == 1
+
+
 def test_stops_on_missing_cursor():
     for last in [None, ""]:
         rows, _ = pages(["A", "B", last])
