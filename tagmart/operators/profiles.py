@@ -9,6 +9,9 @@ after its size in bytes is checked against a limit, and joined with a shuffle ot
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from tagmart.functions.tags import clean_profile
 
 # Largest size of the profiles' skills, in bytes, that is broadcast to every task.
 BROADCAST_BYTES = 64 << 20
+#: Postings and profiles that one task compares at a time when it counts matches.
+PART_POSTINGS, SHARE_PROFILES = 20_000, 20_000
+NO_COUNTS = pa.table({"profile_id": pa.array([], pa.int64()), "matched": pa.array([], pa.int64()), "best": pa.array([], pa.int32())})
 
 
 def profile_skill_rows(profiles: DataFrame) -> DataFrame:
@@ -59,12 +65,49 @@ def best_matches(postings: DataFrame, profiles: DataFrame, n: int = 10) -> DataF
     return top.select("profile_id", "rank", F.col("id").alias("job_id"), "match_count", "job_skill_coverage")
 
 
+def _count_matches(postings: pa.Table, profiles: pa.Table) -> pa.Table:
+    """Per profile, the distinct non-null ids with a shared tag and the most tags that a posting shares with it.
+
+    The postings of each tag are listed once; a profile then only counts how often each posting is in its tags' lists.
+    """
+    asked, owned = postings["asked"].combine_chunks(), profiles["owned"].combine_chunks()
+    skills = pc.unique(owned.flatten())
+    codes = pc.fill_null(pc.index_in(asked.flatten(), skills), len(skills)).to_numpy(zero_copy_only=False)
+    by_code = np.argsort(codes, kind="stable")
+    rows = pc.list_parent_indices(asked).to_numpy()[by_code]
+    lists = np.split(rows, np.searchsorted(codes[by_code], np.arange(1, len(skills) + 1)))
+    ids = postings["id"].combine_chunks().dictionary_encode()
+    id_codes = pc.fill_null(ids.indices, len(ids.dictionary)).to_numpy(zero_copy_only=False)
+    own_codes, ends = pc.index_in(owned.flatten(), skills).to_numpy(), np.cumsum(pc.list_value_length(owned).to_numpy())
+    matched, best = [], []
+    for own in np.split(own_codes, ends[:-1]):
+        shared = np.bincount(np.concatenate([rows[:0], *(lists[c] for c in own)]), minlength=len(asked))
+        met = np.bincount(id_codes[shared > 0], minlength=len(ids.dictionary) + 1)
+        matched.append(np.count_nonzero(met[:-1]))
+        best.append(shared.max())
+    return pa.table({"profile_id": profiles["profile_id"], "matched": pa.array(matched, pa.int64()), "best": pa.array(best, pa.int32())})
+
+
 def coverage_summary(postings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per profile: its size, the distinct non-null ids it matches and its best match count (0 when none)."""
-    matches = profile_matches(postings, profiles, ["_fp1", "_fp2", "id"])
-    per_profile = matches.groupBy("profile_id").agg(
-        F.count_distinct("id").alias("matched_jobs"), F.max("match_count").alias("best_match_count")
-    )
+    """Per profile: its size, the distinct non-null ids it matches and its best match count (0 when none).
+
+    Postings are dealt into parts by id, and every part meets the profiles a share at a time. Only counts leave a part,
+    where a row per matching pair would be as many rows as postings times profiles.
+    """
+    asked = postings.select("id", F.array_distinct("tags").alias("asked")).distinct()
+    owned = profiles.select("profile_id", clean_profile(F.col("skills")).alias("owned")).distinct()
+    parts, shares = postings.count() // PART_POSTINGS + 1, profiles.count() // SHARE_PROFILES + 1
+    part = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("asked")).otherwise(F.xxhash64("id")), F.lit(parts).cast("long"))
+    share = F.pmod(F.xxhash64("profile_id"), F.lit(shares).cast("long"))
+    left = asked.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"))
+    right = owned.where("size(owned) > 0").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), share.alias("share"))
+
+    def count(postings: pa.Table, profiles: pa.Table) -> pa.Table:
+        return _count_matches(postings, profiles) if len(postings) and len(profiles) else NO_COUNTS
+
+    kind = profiles.schema["profile_id"].dataType.simpleString()
+    counts = left.groupBy("part", "share").cogroup(right.groupBy("part", "share")).applyInArrow(count, f"profile_id {kind}, matched long, best int")
+    per_profile = counts.groupBy("profile_id").agg(F.sum("matched").alias("matched_jobs"), F.max("best").alias("best_match_count"))
     sizes = profiles.select("profile_id", F.size(clean_profile(F.col("skills"))).cast("int").alias("profile_size"))
     return sizes.join(per_profile, "profile_id", "left").select(
         "profile_id",

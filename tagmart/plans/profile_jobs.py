@@ -51,7 +51,8 @@ def weighted_profile_matches(spark: SparkSession, root: str, n: int = TOP_N) ->
 
 def profile_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """For every skill profile: its size, the postings it matches and its best match count."""
-    return P.coverage_summary(_fingerprinted(spark, root), read_table(spark, root, "skill_profiles"))
+    # Copies of a row change neither distinct ids nor the best count, so they may stay.
+    return P.coverage_summary(with_tags(read_table(spark, root, "job_postings")), read_table(spark, root, "skill_profiles"))
 
 
 def learned_skill_recommender(spark: SparkSession, root: str, profile_id: int | None = None, k: int = TOP_N) -> DataFrame:

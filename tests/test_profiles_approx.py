@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagmart.operators.approx import heavy_hitters
+from tagmart.operators.profiles import coverage_summary
 from tagmart.plans import analytics_jobs as J
 from tagmart.plans import approx_jobs as X
 from tagmart.plans import profile_jobs as P
@@ -29,6 +30,14 @@ def test_profiles_match_sql(spark, root, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_coverage_counts_ids_once_without_a_row_per_match(spark):
+    rows = [("a", ["x", "y"]), ("a", ["x"]), ("b", ["z"]), (None, ["x", "y", "z"]), (None, [""]), ("c", ["other"])]
+    profiles = spark.createDataFrame([(1, ["x", "y", "z"]), (2, ["z"]), (3, ["none"]), (4, None)], "profile_id long, skills array<string>")
+    got = coverage_summary(spark.createDataFrame(rows, "id string, tags array<string>"), profiles)
+    assert sorted(map(tuple, got.collect())) == [(1, 3, 2, 3), (2, 1, 1, 1), (3, 1, 0, 0), (4, 0, 0, 0)]
+    assert "array_intersect" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approx_unique_skills(spark, root):
     exact = J.skill_demand(spark, root).count()
     got = X.approx_unique_skills(spark, root).first()[0]
