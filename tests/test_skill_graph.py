@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tagmart.operators.graph import connected_components, easiest_paths
+from tagmart.operators.graph import connected_components, easiest_paths, one_link_further
 from tagmart.plans import skill_graph_jobs as J
 from tests import brute
 from tests.compare import assert_same
@@ -56,6 +56,13 @@ def test_easiest_paths_match_dijkstra(spark):
     assert {(r.g, r.node): (r.effort, tuple(r.path)) for r in got} == want and len(got) == len(want)
 
 
+def test_candidates_are_compared_without_sorting_their_paths(spark):
+    paths = spark.sql("SELECT 1L AS g, 'a' AS node, named_struct('effort', 0L, 'nodes', 1, 'path', array('a')) AS best")
+    further = one_link_further(paths, spark.createDataFrame([("a", "b", 2)], "a string, b string, effort long"), "g", 9)
+    assert "SortAggregate" not in further._jdf.queryExecution().executedPlan().toString()
+    assert [(r.node, tuple(r.best)) for r in further.collect()] == [("b", (2, 2, ["a", "b"]))]
+
+
 @pytest.fixture(params=["sf001", "odd"])
 def root(request):
     return request.getfixturevalue(request.param)
