@@ -1,10 +1,9 @@
 """Matching every skill profile against every posting at once.
 
-Each posting's distinct tags are joined to each profile's cleaned skills on the tag, so a posting meets only the
-profiles it shares a skill with. Both sides carry their whole list, so the overlap is counted inside the joined row, and
-the row for the first shared skill stands for the pair: nothing is shuffled to count. The profile side is broadcast only
-after its size in bytes is checked against a limit, and joined with a shuffle otherwise. Top-n lists per profile use
-``row_number() <= n``, which Spark plans as a group limit on both sides of the shuffle, so only each task's best leave it.
+The best postings are met only through skills that a posting needs to be among them, the rarest of a profile. The
+profile side is broadcast only after its size in bytes is checked against a limit, and joined with a shuffle otherwise.
+Top-n lists per profile use ``row_number() <= n``, which Spark plans as a group limit on both sides of the shuffle, so
+only each task's best leave it.
 """
 
 from __future__ import annotations
@@ -17,49 +16,62 @@ from pyspark.sql import functions as F
 
 from tagmart.functions.parsing import pct
 from tagmart.functions.tags import clean_profile
+from tagmart.sources.tables import stored
 
 # Largest size of the profiles' skills, in bytes, that is broadcast to every task.
 BROADCAST_BYTES = 64 << 20
+#: One posting in so many is compared first, to learn how many tags the best ones share at least.
+SAMPLE = 32
 #: Postings and profiles that one task compares at a time when it counts matches.
 PART_POSTINGS, SHARE_PROFILES = 20_000, 20_000
 NO_COUNTS = pa.table({"profile_id": pa.array([], pa.int64()), "matched": pa.array([], pa.int64()), "best": pa.array([], pa.int32())})
 
 
-def profile_skill_rows(profiles: DataFrame) -> DataFrame:
-    """One row per profile and cleaned skill (``tag``), with all of the profile's skills (``owned``)."""
-    return profiles.select("profile_id", clean_profile(F.col("skills")).alias("owned")).select("*", F.explode("owned").alias("tag"))
-
-
 def _maybe_broadcast(skills: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     size = skills.agg(F.sum(F.octet_length(F.concat_ws("", "owned")) + 16 * F.size("owned") + 64)).first()[0] or 0
     return F.broadcast(skills) if size <= limit else skills
 
 
-def profile_matches(postings: DataFrame, profiles: DataFrame, key: list[str]) -> DataFrame:
-    """Per (profile, posting) with at least one shared tag: ``match_count`` and the posting's ``key`` columns.
-
-    ``postings`` carries ``tags`` and the ``key`` columns.
-    """
-    asked = postings.select(*key, F.array_distinct("tags").alias("asked"))
-    shared = F.array_intersect("asked", "owned")
-    met = asked.select("*", F.explode("asked").alias("tag")).join(_maybe_broadcast(profile_skill_rows(profiles)), "tag")
-    return met.where(F.get(shared, 0) == F.col("tag")).select("profile_id", *key, F.size(shared).cast("int").alias("match_count"))
-
-
 def top_per_group(df: DataFrame, group: str, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from 1."""
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w).cast("int")).filter(F.col(rank) <= n)
 
 
+def _rarest_first(asked: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each profile row (``row``, ``profile_id``) with those of its skills that postings ask for, the rarest first (``owned``)."""
+    counts = asked.select(F.explode("asked").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    rows = stored(profiles.select("profile_id", clean_profile(F.col("skills")).alias("owned"), F.monotonically_increasing_id().alias("row")))
+    skills = rows.select("row", "profile_id", F.explode("owned").alias("tag")).join(counts, "tag")
+    lists = skills.groupBy("row", "profile_id").agg(F.array_sort(F.collect_list(F.struct("n", "tag"))).alias("own"))
+    return lists.select("row", "profile_id", F.col("own.tag").alias("owned"))
+
+
+def _matches_from(asked: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every profile row with each posting that shares at least ``least`` tags with it, and their ``match_count``.
+
+    Such a posting has one of the profile's skills even without the ``least - 1`` commonest, so it is met through the others.
+    """
+    needed = F.slice("owned", F.lit(1), F.greatest(F.size("owned") - F.col("least") + 1, F.lit(0)))
+    shared = F.array_intersect("owned", "asked")
+    met = asked.select("*", F.explode("asked").alias("tag")).join(_maybe_broadcast(profiles.select("*", F.explode(needed).alias("tag"))), "tag")
+    once = met.where((F.get(shared, 0) == F.col("tag")) & (F.size(shared) >= F.col("least")))
+    return once.select("row", "profile_id", "id", "tag_count", F.size(shared).cast("int").alias("match_count"))
+
+
 def best_matches(postings: DataFrame, profiles: DataFrame, n: int = 10) -> DataFrame:
     """For every profile, the ``n`` postings (non-null id, at least one match) with the highest match count, then
-    coverage, then id."""
-    key = ["_fp1", "_fp2", "id", "tag_count"]
-    candidates = postings.filter(F.col("id").isNotNull()).withColumn("tag_count", F.size("tags"))
-    matches = profile_matches(candidates, profiles, key).withColumn(
-        "job_skill_coverage", pct(F.col("match_count"), F.col("tag_count"))
-    )
+    coverage, then id.
+
+    The ``n``-th best match count among one posting in ``SAMPLE`` is what a profile's best postings reach at least, so only
+    those that can reach it are compared with the profile.
+    """
+    asked = stored(postings.where("id IS NOT NULL").select("id", F.size("tags").alias("tag_count"), F.array_distinct("tags").alias("asked")))
+    owned = stored(_rarest_first(asked, profiles))
+    some = _matches_from(asked.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0), owned.withColumn("least", F.lit(1)))
+    bounds = top_per_group(some, "row", [F.desc("match_count")], n).where(F.col("rank") == n).select("row", F.col("match_count").alias("least"))
+    bounded = stored(owned.join(bounds, "row", "left").withColumn("least", F.coalesce("least", F.lit(1))))
+    matches = _matches_from(asked, bounded).withColumn("job_skill_coverage", pct(F.col("match_count"), F.col("tag_count")))
     order = [F.desc("match_count"), F.desc("job_skill_coverage"), F.asc("id")]
     top = top_per_group(matches, "profile_id", order, n)
     return top.select("profile_id", "rank", F.col("id").alias("job_id"), "match_count", "job_skill_coverage")

@@ -1,12 +1,13 @@
 """All-profile jobs against DuckDB statements, and the approximate jobs against their stated error bounds."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagmart.operators.approx import heavy_hitters
-from tagmart.operators.profiles import coverage_summary
+from tagmart.operators.profiles import _matches_from, best_matches, coverage_summary
 from tagmart.plans import analytics_jobs as J
 from tagmart.plans import approx_jobs as X
 from tagmart.plans import profile_jobs as P
@@ -38,6 +39,22 @@ def test_coverage_counts_ids_once_without_a_row_per_match(spark):
     assert "array_intersect" not in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_best_matches_equal_all_pairs_beyond_the_bound(spark):
+    rng = random.Random(5)
+    skills = [f"s{k}" for k in range(12)]
+    postings = [(f"p{i:04}", rng.choices(skills, range(1, 13), k=rng.randint(1, 7))) for i in range(1500)]
+    owned = {p: rng.sample(skills, 6) for p in range(4)}
+    got = best_matches(spark.createDataFrame(postings, "id string, tags array<string>"), spark.createDataFrame(list(owned.items()), "profile_id long, skills array<string>"))
+    want = []
+    for p, own in owned.items():
+        met = [(-len(set(own) & set(t)), -len(set(own) & set(t)) / len(t), i) for i, t in postings if set(own) & set(t)]
+        want += [(p, rank, i, -count) for rank, (count, _, i) in enumerate(sorted(met)[:10], 1)]
+    assert sorted((r.profile_id, r["rank"], r.job_id, r.match_count) for r in got.collect()) == want
+    asked = spark.createDataFrame([("a", 2, ["x", "y"]), ("b", 1, ["y"])], "id string, tag_count int, asked array<string>")
+    profile = spark.createDataFrame([(0, 1, ["x", "y"], 2)], "row long, profile_id long, owned array<string>, least int")
+    assert [r.id for r in _matches_from(asked, profile).collect()] == ["a"]
+
+
 def test_approx_unique_skills(spark, root):
     exact = J.skill_demand(spark, root).count()
     got = X.approx_unique_skills(spark, root).first()[0]
