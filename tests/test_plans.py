@@ -11,6 +11,7 @@ from tagmart.plans import dashboard_jobs as D
 from tagmart.plans import market_jobs as M
 from tagmart.plans import profile_jobs as P
 from tagmart.plans import silver_jobs as S
+from tagmart.streaming.pages import latest_posting_tags
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow"]
 
@@ -33,6 +34,11 @@ def test_no_python_in_plan(spark, sf001, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_streamed_demand_calls_no_python_per_posting(spark, sf001):
+    text = plan(latest_posting_tags(spark.read.parquet(f"{sf001}/api_responses.parquet")))
+    assert not any(node in text for node in PYTHON_NODES)
+
+
 def test_cooccurrence_has_no_join(spark, sf001):
     text = plan(J.skill_cooccurrence(spark, sf001))
     assert "Join" not in text
