@@ -193,6 +193,14 @@ def test_passages_between_the_first_and_last_holders_are_found(spark):
         assert {(r.doc_id, r.other_id) for r in got if r.end - r.start >= 80 and r.doc_id in pair} == {pair, pair[::-1]}
 
 
+def test_seeds_are_shuffled_once_to_find_the_shared_ones(spark):
+    runs = spark.createDataFrame([(d, r, 3, 3) for r in range(3) for d in range(r * 10 + 1)], "doc_id long, run long, place int, until int")
+    held = shared_passages.held_alike(runs)
+    got = sorted((r.run, r.doc_id, r.n, r.first and r.first.doc_id, r.last and r.last.doc_id) for r in held.collect())
+    assert got == [(1, d, 11, None, None) for d in range(11)] + [(2, d, 21, 0, 20) for d in range(21)]
+    assert held._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_texts_that_share_an_id_do_not_mix(spark):
     rng = random.Random(17)
     passage = prose(rng, 80)
