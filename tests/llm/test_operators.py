@@ -136,6 +136,20 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {r.node for r in groups.collect()}
 
 
+def test_edits_between_lines_match_the_plain_distance(monkeypatch):
+    rng = random.Random(31)
+    for stretch in (1, 4, 256):
+        monkeypatch.setattr(line_dedup, "STRETCH", stretch)
+        for _ in range(300):
+            a, b = (" ".join(rng.choices(["a", "bb", "cab", "dé", ""], k=rng.randrange(12))) for _ in "ab")
+            row = list(range(len(b) + 1))
+            for i, c in enumerate(a, 1):
+                before, row = row, [i]
+                for j, d in enumerate(b):
+                    row.append(min(before[j + 1] + 1, row[j] + 1, before[j] + (c != d)))
+            assert line_dedup.letter_edits(a, b) == row[-1] <= line_dedup.most_edits(a, b) and line_dedup.most_edits(a, a) == 0
+
+
 def test_short_lines_go_where_asked(spark):
     docs = table(spark, ["Menu\nHome", "menu\nAbout", None])
     assert {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(docs, min_words=1).collect()} == {(1, 0)}
