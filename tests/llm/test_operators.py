@@ -10,6 +10,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagmart.llm import (byte_bpe, decontamination, line_dedup, main_text, near_duplicates, quality_model,
                          quality_rules, shared_passages, sharding, toxicity)
 from tagmart.operators.graph import connected_components
@@ -291,3 +292,10 @@ def test_main_text_keeps_article_sections_whatever_their_ids(spark):
     pages = spark.createDataFrame([(page.replace("Home", f"Home {i}"),) for i in range(400)] + [(None,), ("",)], "html string")
     assert main_text.fit_costs(pages, rows=20).costs.keys() == main_text.fit_costs(pages).costs.keys()
     assert main_text.fit_costs(pages.limit(0)) == main_text.DEFAULT
+
+
+def test_decoding_does_not_run_beside_encoding(spark, capsys):
+    tokens = corpus_pipeline.tokenise(spark, table(spark, ["two words", None]), "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.restored for r in tokens.collect()] == [True, True]
