@@ -151,6 +151,14 @@ def test_edits_between_lines_match_the_plain_distance(monkeypatch):
             assert line_dedup.letter_edits(a, b) == row[-1] <= line_dedup.most_edits(a, b) and line_dedup.most_edits(a, a) == 0
 
 
+def test_unconnected_lines_meet_in_one_order(spark, monkeypatch):
+    shared = spark.createDataFrame([(7, k, 500, 1, 500) for k in range(1, 9)], "key long, line long, size int, lead long, lead_size int")
+    roots = spark.createDataFrame([(k, 1) for k in range(1, 5)], "node long, root long")
+    monkeypatch.setattr(type(shared), "distinct", lambda df: df)
+    pairs = [(r.a, r.b) for r in line_dedup.unconnected_pairs(shared, roots).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(2, 9) for b in range(max(a + 1, 5), 9)]
+
+
 def test_short_lines_go_where_asked(spark):
     docs = table(spark, ["Menu\nHome", "menu\nAbout", None])
     assert {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(docs, min_words=1).collect()} == {(1, 0)}
